@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .sizing import materialize
+
 
 def stable_row_ids(
     df: DataFrame,
@@ -23,14 +25,21 @@ def stable_row_ids(
     the cluster instead of sorting everything in one task. ``order_by``
     should identify rows uniquely; rows tied on it get ids in an arbitrary
     but valid order.
+
+    Range bounds come from a sample whose content can change between two
+    evaluations (rows arrive from a shuffle in no fixed order), so the
+    partition-local numbering is stored once in the checkpoint folder and
+    the partition sizes are counted from that stored copy.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order_by).withColumn("__part", F.spark_partition_id())
-    within = ranged.withColumn(
-        "__pos", F.row_number().over(Window.partitionBy("__part").orderBy(*order_by)) - 1
+    within = materialize(
+        ranged.withColumn(
+            "__pos", F.row_number().over(Window.partitionBy("__part").orderBy(*order_by)) - 1
+        )
     )
-    counts = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    counts = within.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(
         "__part",
         (

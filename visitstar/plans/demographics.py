@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from ..operators import broadcast_checked, current_records
 from ..tables import RawTables
 from . import star
-from .visitors import port_states
+from .build import AIRPORTS_DIM, STATE_FIGURES
+from .sql_common import CURRENT_ARRIVALS, US_PORTS, sql_with
+from .visitors import PORT_STATES, port_states
 
 ACCESS_RANK = {"large_airport": 4, "medium_airport": 3, "small_airport": 2}
 ACCESS_LABEL = {4: "large", 3: "medium", 2: "small", 1: "other"}
@@ -154,3 +156,90 @@ def airport_types_per_port(spark: SparkSession, folder: str) -> DataFrame:
     return a.groupBy(
         F.col("i94_port_code").alias("port"), F.coalesce("type", F.lit("unknown")).alias("type")
     ).agg(F.count_distinct("ident").alias("airports"))
+
+
+# ---------------------------------------------------------------- reference SQL
+STATE_VISITS = """state_visits AS (
+  SELECT p.port_state AS state, sum(a.count) AS visits
+  FROM current_arrivals a JOIN port_states p ON p.state_code = a.i94port GROUP BY 1)"""
+
+VISITS_VS_STATE_DEMOGRAPHICS_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    PORT_STATES,
+    STATE_VISITS,
+    STATE_FIGURES,
+    """SELECT coalesce(v.state, f.state) AS state, coalesce(v.visits, 0.0) AS visits,
+       f.total_population, f.foreign_born,
+       CASE WHEN f.total_population <> 0
+            THEN coalesce(v.visits, 0.0) * 1000 / f.total_population END AS visits_per_1000,
+       CASE WHEN f.total_population <> 0
+            THEN CAST(f.foreign_born AS DOUBLE) / f.total_population END AS foreign_born_share
+FROM state_visits v FULL OUTER JOIN state_figures f ON f.state = v.state""",
+)
+
+VISITS_VS_ETHNICITY_MIX_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    PORT_STATES,
+    STATE_VISITS,
+    """races AS (
+  SELECT state_code, race, sum(count) AS total
+  FROM (SELECT DISTINCT * FROM city_demographics) WHERE race IS NOT NULL GROUP BY 1, 2),
+top AS (
+  SELECT state_code, race AS top_race,
+         CAST(total AS DOUBLE) / sum(total) OVER (PARTITION BY state_code) AS top_race_share,
+         row_number() OVER (PARTITION BY state_code ORDER BY total DESC, race) AS rn
+  FROM races)""",
+    """SELECT v.state, v.visits, t.top_race, t.top_race_share
+FROM state_visits v LEFT JOIN (SELECT * FROM top WHERE rn = 1) t ON t.state_code = v.state""",
+)
+
+VISITS_FOREIGN_BORN_CORRELATION_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    PORT_STATES,
+    STATE_FIGURES,
+    """usable_states AS (
+  SELECT state, CAST(total_population AS DOUBLE) AS pop,
+         CAST(foreign_born AS DOUBLE) / total_population AS y
+  FROM state_figures
+  WHERE total_population IS NOT NULL AND total_population <> 0 AND foreign_born IS NOT NULL),
+month_visits AS (
+  SELECT p.port_state AS state, CAST(a.i94yr AS INTEGER) AS year,
+         CAST(a.i94mon AS INTEGER) AS month, sum(a.count) AS visits
+  FROM current_arrivals a JOIN port_states p ON p.state_code = a.i94port GROUP BY 1, 2, 3),
+grid AS (
+  SELECT m.year, m.month, s.state, coalesce(v.visits, 0.0) * 1000 / s.pop AS x, s.y
+  FROM (SELECT DISTINCT year, month FROM month_visits) m CROSS JOIN usable_states s
+  LEFT JOIN month_visits v ON v.state = s.state AND v.year = m.year AND v.month = m.month)""",
+    """SELECT year, month, count(*) AS states,
+       CASE WHEN count(*) >= 3 AND var_pop(x) > 0 AND var_pop(y) > 0 THEN corr(x, y) END
+         AS pearson_r
+FROM grid GROUP BY year, month""",
+)
+
+VISITS_BY_AIRPORT_ACCESS_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    US_PORTS,
+    AIRPORTS_DIM,
+    """access AS (
+  SELECT i94_port_code,
+         CASE max(CASE type WHEN 'large_airport' THEN 4 WHEN 'medium_airport' THEN 3
+                            WHEN 'small_airport' THEN 2 ELSE 1 END)
+           WHEN 4 THEN 'large' WHEN 3 THEN 'medium' WHEN 2 THEN 'small' ELSE 'other' END AS access
+  FROM airports_dim GROUP BY 1)""",
+    """SELECT coalesce(x.access, 'none') AS access, CAST(a.i94yr AS INTEGER) AS i94yr,
+       CAST(a.i94mon AS INTEGER) AS i94mon, sum(a.count) AS visits,
+       count(DISTINCT a.i94port) AS ports
+FROM current_arrivals a LEFT JOIN access x ON x.i94_port_code = a.i94port
+GROUP BY 1, 2, 3""",
+)
+
+AIRPORT_TYPES_PER_PORT_SQL = sql_with(
+    US_PORTS,
+    """SELECT p.state_code AS port, coalesce(a.type, 'unknown') AS type,
+       count(DISTINCT a.ident) AS airports
+FROM airport_codes a
+JOIN us_ports p ON upper(trim(p.state)) = upper(trim(substring(a.iso_region, 4, 2)))
+               AND upper(trim(p.city)) = upper(trim(a.municipality))
+WHERE a.iso_country = 'US'
+GROUP BY 1, 2""",
+)

@@ -11,13 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .. import schemas
 from ..functions import arrival_day, clean_text, code_text
-from ..operators import broadcast_checked, distinct_rows, preview_rows as top_rows
+from ..operators import broadcast_checked, distinct_rows
+from ..operators import preview_rows as top_rows
+from ..session import new_work_dir
 from ..tables import RawTables
 from . import star
-from .build import stored_temperatures, write_table
+from .build import AIRPORTS_DIM, VISITS_FACT, stored_temperatures, write_table
 from .quality import _union
-from ..session import new_work_dir
+from .sql_common import FOREIGN_COUNTRIES, TEMPERATURES_DIM, US_PORTS, sql_with
+from .sql_common import code_text as code_text_sql
 
 PROFILED_TABLES = ("arrivals", "location_codes", "temperature_readings", "city_demographics", "airport_codes")
 
@@ -292,3 +296,145 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 25, port: str = "XXX
     """The first ``n`` arrivals at one port code, by record id and landing time."""
     a = RawTables(spark, folder).arrivals.where(F.col("i94port") == port)
     return top_rows(a, n, ["cicid", "landed_at"]).select(*PREVIEW_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL
+def _missing_values_sql(table: str) -> str:
+    parts = []
+    for f in schemas.RAW_TABLES[table].fields:
+        blank = (
+            f"count(*) FILTER (WHERE regexp_matches({f.name}, '^\\s*$'))"
+            if isinstance(f.dataType, T.StringType)
+            else "CAST(0 AS BIGINT)"
+        )
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS total_rows, "
+            f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_rows, {blank} AS blank_rows, "
+            f"CAST(count(*) FILTER (WHERE {f.name} IS NULL) AS DOUBLE) / count(*) AS null_share "
+            f"FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(_missing_values_sql(t) for t in PROFILED_TABLES)
+
+
+def _duplicates_sql(table: str, keys: list[str]) -> str:
+    k = ", ".join(keys)
+    return f"""SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS distinct_rows,
+       (SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))
+         AS repeated_rows,
+       '{",".join(keys)}' AS key_columns,
+       (SELECT count(*) FROM (SELECT DISTINCT {k} FROM {table})) AS distinct_keys,
+       (SELECT count(*) FROM (SELECT {k} FROM (SELECT DISTINCT * FROM {table})
+                              GROUP BY {k} HAVING count(*) >= 2)) AS keys_with_variants"""
+
+
+DUPLICATE_RECORD_PROFILE_SQL = "\nUNION ALL\n".join(
+    _duplicates_sql(t, k) for t, k in DUPLICATE_KEYS.items()
+)
+
+_LOOKUP_CODES = {
+    "residence_country": ("i94res", "SELECT country_code FROM location_codes"),
+    "citizenship_country": ("i94cit", "SELECT country_code FROM location_codes"),
+    "port": (
+        "i94port",
+        "SELECT state_code FROM location_codes WHERE country = 'United States'",
+    ),
+    "mode": (code_text_sql("i94mode"), "SELECT travel_mode_code FROM travel_modes"),
+    "purpose": (code_text_sql("i94visa"), "SELECT travel_purpose_code FROM travel_purposes"),
+    "visa_type": ("visatype", "SELECT visa_code FROM visa_types"),
+}
+
+LOOKUP_MATCH_RATES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT lookup, rows_total, rows_null, rows_matched,
+       CASE WHEN rows_total - rows_null <> 0
+            THEN CAST(rows_matched AS DOUBLE) / (rows_total - rows_null) END AS match_rate
+FROM (SELECT '{name}' AS lookup, count(*) AS rows_total,
+             count(*) FILTER (WHERE {code} IS NULL) AS rows_null,
+             count(*) FILTER (WHERE {code} IN ({codes})) AS rows_matched
+      FROM arrivals)"""
+    for name, (code, codes) in _LOOKUP_CODES.items()
+)
+
+UNMATCHED_PORTS_SQL = """SELECT i94port AS port_code, count(*) AS rows,
+       upper(trim(i94port)) IN (SELECT state_code FROM location_codes WHERE state_code IS NOT NULL)
+         AS normalized_match
+FROM arrivals
+WHERE i94port IS NOT NULL
+  AND i94port NOT IN (SELECT state_code FROM location_codes WHERE state_code IS NOT NULL)
+GROUP BY i94port"""
+
+_UNKNOWN_CODES = {
+    "i94mode": (code_text_sql("i94mode"), "SELECT travel_mode_code FROM travel_modes"),
+    "i94visa": (code_text_sql("i94visa"), "SELECT travel_purpose_code FROM travel_purposes"),
+    "visatype": ("visatype", "SELECT visa_code FROM visa_types"),
+    "i94cit": (code_text_sql("i94cit"), "SELECT CAST(country_code AS VARCHAR) FROM location_codes"),
+    "i94res": (code_text_sql("i94res"), "SELECT CAST(country_code AS VARCHAR) FROM location_codes"),
+}
+
+UNKNOWN_CODES_IN_VISITS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{column}' AS code_column, {code} AS code_value, count(*) AS rows FROM arrivals
+WHERE {code} IS NOT NULL AND {code} NOT IN (SELECT c FROM ({codes}) t(c) WHERE c IS NOT NULL)
+GROUP BY 2"""
+    for column, (code, codes) in _UNKNOWN_CODES.items()
+)
+
+LATE_LANDING_REPORT_SQL = """SELECT CAST(i94yr AS INTEGER) AS i94yr, CAST(i94mon AS INTEGER) AS i94mon,
+       count(*) AS rows,
+       count(*) FILTER (WHERE late > 7 * 86400000000) AS late_7d,
+       count(*) FILTER (WHERE late > 30 * 86400000000) AS late_30d,
+       count(*) FILTER (WHERE landed_at >= CAST(date_trunc('month', day) + INTERVAL 2 MONTH AS TIMESTAMP))
+         AS late_after_month,
+       CAST(max(greatest(floor(late / 86400000000), 0)) AS BIGINT) AS max_late_days
+FROM (SELECT *, DATE '1960-01-01' + CAST(arrdate AS INTEGER) AS day,
+             epoch_us(landed_at)
+               - epoch_us(CAST(DATE '1960-01-01' + CAST(arrdate AS INTEGER) + 1 AS TIMESTAMP)) AS late
+      FROM arrivals)
+GROUP BY 1, 2"""
+
+TABLE_ROW_COUNTS_SQL = sql_with(
+    US_PORTS,
+    FOREIGN_COUNTRIES,
+    TEMPERATURES_DIM,
+    AIRPORTS_DIM,
+    VISITS_FACT,
+    "\nUNION ALL\n".join(
+        [f"SELECT '{t}' AS name, count(*) AS rows FROM {t}" for t in PROFILED_TABLES]
+        + [
+            "SELECT 'countries', count(*) FROM foreign_countries",
+            "SELECT 'ports', count(*) FROM us_ports",
+            "SELECT 'build_temperatures_dim', count(*) FROM temperatures_dim",
+            """SELECT 'build_ethnicity_dim', count(*) FROM
+                 (SELECT DISTINCT state_code, race FROM city_demographics) g
+                 LEFT JOIN us_ports p ON p.state = g.state_code""",
+            """SELECT 'build_state_demographics_dim', count(*) FROM
+                 (SELECT DISTINCT state_code FROM city_demographics) g
+                 LEFT JOIN us_ports p ON p.state = g.state_code""",
+            "SELECT 'build_airports_dim', count(*) FROM airports_dim",
+            "SELECT 'build_visits_fact', count(*) FROM visits_fact",
+        ]
+    ),
+)
+
+FACT_REFERENTIAL_INTEGRITY_SQL = sql_with(
+    US_PORTS,
+    FOREIGN_COUNTRIES,
+    TEMPERATURES_DIM,
+    VISITS_FACT,
+    """SELECT 'residence' AS role, count(i94_residence_temp_id) AS non_null_ids,
+       count(*) FILTER (WHERE i94_residence_temp_id IS NOT NULL AND i94_residence_temp_id NOT IN
+                        (SELECT temperature_id FROM temperatures_dim)) AS missing_ids
+FROM visits_fact
+UNION ALL
+SELECT 'port', count(i94_port_temp_id),
+       count(*) FILTER (WHERE i94_port_temp_id IS NOT NULL AND i94_port_temp_id NOT IN
+                        (SELECT temperature_id FROM temperatures_dim))
+FROM visits_fact""",
+)
+
+DEDUPE_ARRIVALS_SQL = "SELECT DISTINCT * FROM arrivals"
+
+PREVIEW_ROWS_SQL = f"""SELECT {", ".join(PREVIEW_COLUMNS)} FROM arrivals WHERE i94port = 'XXX'
+ORDER BY cicid NULLS FIRST, landed_at NULLS FIRST LIMIT 25"""

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..tables import RawTables
 from . import star
+from .build import AIRPORTS_DIM
+from .sql_common import FOREIGN_COUNTRIES, TEMPERATURES_DIM, US_PORTS, sql_with
 
 # The first (required) column of each raw input table.
 RAW_REQUIRED_COLUMNS = {
@@ -215,3 +217,54 @@ def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_required_columns() -> dict[str, str]:
     return {name: spec.required for name, spec in schemas.STAR_TABLES.items()}
+
+
+# ---------------------------------------------------------------- reference SQL
+CHECK_NOT_NULL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{column}' AS column_name, "
+    f"count(*) FILTER (WHERE {column} IS NULL) AS null_rows, "
+    f"count(*) FILTER (WHERE {column} IS NULL) = 0 AS passed FROM {table}"
+    for table, column in RAW_REQUIRED_COLUMNS.items()
+)
+
+CHECK_NOT_EMPTY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, count(*) AS row_count, count(*) >= 1 AS passed FROM {table}"
+    for table in RAW_REQUIRED_COLUMNS
+)
+
+CHECK_SQL_EXPECTATION_SQL = """SELECT 'unknown_visa' AS check_name, CAST(count(*) AS VARCHAR) AS observed,
+       '0' AS expected, count(*) = 0 AS passed
+FROM arrivals a WHERE NOT EXISTS (SELECT 1 FROM visa_types v WHERE v.visa_code = a.visatype)
+UNION ALL
+SELECT 'negative_age', CAST(count(*) AS VARCHAR), '0', count(*) = 0 FROM arrivals WHERE i94bir < 0
+UNION ALL
+SELECT 'no_rows', CAST(NULL AS VARCHAR), '0', false"""
+
+
+def _duplicate_keys_sql(table_name: str, source: str, key: str) -> str:
+    return (
+        f"SELECT '{table_name}' AS table_name, CAST({key} AS VARCHAR) AS key_value, "
+        f"count(*) AS occurrences FROM {source} GROUP BY {key} HAVING count(*) >= 2"
+    )
+
+
+CHECK_PRIMARY_KEYS_SQL = sql_with(
+    US_PORTS,
+    FOREIGN_COUNTRIES,
+    TEMPERATURES_DIM,
+    AIRPORTS_DIM,
+    """state_demographics_dim AS (
+  SELECT p.state_code AS i94_state_code
+  FROM (SELECT DISTINCT state_code FROM city_demographics) g
+  LEFT JOIN us_ports p ON p.state = g.state_code)""",
+    "\nUNION ALL\n".join(
+        [_duplicate_keys_sql(name, name, key) for name, key in RAW_KEYS.items()]
+        + [
+            _duplicate_keys_sql("build_temperatures_dim", "temperatures_dim", "temperature_id"),
+            _duplicate_keys_sql(
+                "build_state_demographics_dim", "state_demographics_dim", "i94_state_code"
+            ),
+            _duplicate_keys_sql("build_airports_dim", "airports_dim", "i94_port_code"),
+        ]
+    ),
+)

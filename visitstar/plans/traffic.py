@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ..functions import arrival_day, clean_port, code_text
 from ..operators import broadcast_checked, current_records
 from ..tables import RawTables
+from .sql_common import CURRENT_ARRIVALS, code_text as code_text_sql, sql_with
 
 FIRST_DAY = dt.date(2016, 1, 1)
 LAST_DAY = dt.date(2017, 12, 31)
@@ -239,13 +240,29 @@ def rolling_7day_port_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def detect_arrival_spikes(spark: SparkSession, folder: str, threshold: float = 3.0) -> DataFrame:
-    """Port-days at least ``threshold`` standard deviations above the port's weekday mean."""
+    """Port-days at least ``threshold`` population standard deviations above the weekday mean.
+
+    With n days, S the sum and Q the sum of squares of a (port, weekday),
+    z >= t is tested as (n*v - S)^2 >= t^2 * (n*Q - S^2) with n*v > S. For
+    whole-number visits every term is exact in double arithmetic, so a day
+    exactly at the threshold is never lost to rounding.
+    """
     g = daily_grid(spark, folder).withColumn("weekday", F.weekday("day"))
     w = Window.partitionBy("port", "weekday")
-    g = g.withColumn("mean", F.avg("visits").over(w)).withColumn("std", F.stddev_pop("visits").over(w))
-    z = (F.col("visits") - F.col("mean")) / F.col("std")
-    return g.where((F.col("std") > 0) & (z >= threshold)).select(
-        "port", "day", "visits", "mean", z.alias("z")
+    g = (
+        g.withColumn("n", F.count(F.lit(1)).over(w).cast("double"))
+        .withColumn("s", F.sum("visits").over(w))
+        .withColumn("q", F.sum(F.col("visits") * F.col("visits")).over(w))
+    )
+    dev = F.col("n") * F.col("visits") - F.col("s")
+    spread = F.col("n") * F.col("q") - F.col("s") * F.col("s")
+    spike = (spread > 0) & (dev > 0) & (dev * dev >= F.lit(threshold * threshold) * spread)
+    return g.where(spike).select(
+        "port",
+        "day",
+        "visits",
+        (F.col("s") / F.col("n")).alias("mean"),
+        (dev / F.sqrt(spread)).alias("z"),
     )
 
 
@@ -340,3 +357,170 @@ def sample_arrivals_by_port(
     bucket = F.pmod(F.xxhash64(F.col("cicid"), F.lit(seed)), F.lit(scale))
     r = with_port(current(spark, folder))
     return r.where(bucket < F.lit(int(fraction * scale))).select("port", "cicid", "arrdate", "i94visa")
+
+
+# ---------------------------------------------------------------- reference SQL
+PORT_MONTHS = """port_months AS (
+  SELECT upper(trim(i94port)) AS port, CAST(i94yr AS INTEGER) AS year,
+         CAST(i94mon AS INTEGER) AS month, sum(count) AS visits
+  FROM current_arrivals WHERE i94port IS NOT NULL GROUP BY 1, 2, 3)"""
+MONTHS = "months AS (SELECT CAST(range AS INTEGER) AS month FROM range(1, 13))"
+DAILY = """daily AS (
+  SELECT upper(trim(i94port)) AS port, DATE '1960-01-01' + CAST(arrdate AS INTEGER) AS day,
+         sum(count) AS visits
+  FROM current_arrivals WHERE i94port IS NOT NULL GROUP BY 1, 2),
+day_grid AS (
+  SELECT p.port, CAST(d.d AS DATE) AS day, coalesce(daily.visits, 0.0) AS visits
+  FROM (SELECT DISTINCT port FROM daily) p
+  CROSS JOIN generate_series(DATE '2016-01-01', DATE '2017-12-31', INTERVAL 1 DAY) d(d)
+  LEFT JOIN daily ON daily.port = p.port AND daily.day = CAST(d.d AS DATE))"""
+
+MONTHLY_PORT_ARRIVALS_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    """SELECT upper(trim(i94port)) AS port, CAST(i94yr AS INTEGER) AS year,
+       CAST(i94mon AS INTEGER) AS month, sum(count) AS visits, count(*) AS records,
+       count(DISTINCT admnum) AS admissions
+FROM current_arrivals GROUP BY 1, 2, 3""",
+)
+
+TOP_PORTS_PER_MONTH_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    PORT_MONTHS,
+    """SELECT year, month, port, visits, CAST(rnk AS INTEGER) AS rank FROM (
+  SELECT *, rank() OVER (PARTITION BY year, month ORDER BY visits DESC) AS rnk FROM port_months)
+WHERE rnk <= 10""",
+)
+
+COUNTRY_NAMES = """country_names AS (
+  SELECT country_code, min(country) AS country FROM location_codes
+  WHERE country_code IS NOT NULL GROUP BY country_code)"""
+
+TOP_ORIGINS_PER_PORT_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    COUNTRY_NAMES,
+    """origins AS (
+  SELECT upper(trim(i94port)) AS port, CAST(i94res AS INTEGER) AS residence_code,
+         sum(count) AS visits
+  FROM current_arrivals WHERE i94port IS NOT NULL AND i94res IS NOT NULL GROUP BY 1, 2)""",
+    """SELECT o.port, o.residence_code, n.country AS residence_country, o.visits,
+       CAST(o.rnk AS INTEGER) AS rank
+FROM (SELECT *, rank() OVER (PARTITION BY port ORDER BY visits DESC) AS rnk FROM origins) o
+LEFT JOIN country_names n ON n.country_code = o.residence_code
+WHERE o.rnk <= 5""",
+)
+
+_CALENDAR_MONTHS = """calendar AS (
+  SELECT p.port, m.month, coalesce(v.visits, 0.0) AS visits
+  FROM (SELECT DISTINCT port FROM port_months) p CROSS JOIN months m
+  LEFT JOIN (SELECT port, month, sum(visits) AS visits FROM port_months GROUP BY 1, 2) v
+    ON v.port = p.port AND v.month = m.month)"""
+
+PORT_SEASONALITY_INDEX_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    PORT_MONTHS,
+    MONTHS,
+    _CALENDAR_MONTHS,
+    """SELECT port, month, visits, visits * 12 / sum(visits) OVER (PARTITION BY port) AS "index"
+FROM calendar""",
+)
+
+VISITS_BY_PORT_MONTH_PIVOT_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    PORT_MONTHS,
+    "SELECT port, "
+    + ", ".join(
+        f"sum(CASE WHEN month = {m} THEN visits ELSE 0.0 END) AS {name}"
+        for m, name in zip(range(1, 13), MONTH_COLUMNS)
+    )
+    + ", sum(visits) AS total FROM port_months GROUP BY port",
+)
+
+_YEAR_MONTH_GRID = """grid AS (
+  SELECT p.port, y.year, m.month, coalesce(v.visits, 0.0) AS visits
+  FROM (SELECT DISTINCT port FROM port_months) p
+  CROSS JOIN (SELECT CAST(range AS INTEGER) AS year FROM range(2016, 2018)) y
+  CROSS JOIN months m
+  LEFT JOIN port_months v ON v.port = p.port AND v.year = y.year AND v.month = m.month)"""
+
+PORT_MONTH_OVER_MONTH_CHANGE_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    PORT_MONTHS,
+    MONTHS,
+    _YEAR_MONTH_GRID,
+    """SELECT port, year, month, visits, prev_visits, visits - prev_visits AS change,
+       CASE WHEN prev_visits <> 0 THEN (visits - prev_visits) / prev_visits END AS pct_change
+FROM (SELECT *, lag(visits) OVER (PARTITION BY port ORDER BY year, month) AS prev_visits
+      FROM grid)""",
+)
+
+PORT_YEAR_OVER_YEAR_CHANGE_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    PORT_MONTHS,
+    MONTHS,
+    _YEAR_MONTH_GRID,
+    """SELECT port, month, visits_2016, visits_2017,
+       CASE WHEN visits_2016 <> 0 THEN (visits_2017 - visits_2016) / visits_2016 END AS growth
+FROM (SELECT port, month, sum(CASE WHEN year = 2016 THEN visits ELSE 0.0 END) AS visits_2016,
+             sum(CASE WHEN year = 2017 THEN visits ELSE 0.0 END) AS visits_2017
+      FROM grid GROUP BY port, month)""",
+)
+
+DAILY_ARRIVALS_CALENDAR_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    """SELECT port, arrival_day, CAST(isodow(arrival_day) AS INTEGER) AS weekday, visits,
+       departures_same_day
+FROM (SELECT upper(trim(i94port)) AS port,
+             DATE '1960-01-01' + CAST(arrdate AS INTEGER) AS arrival_day, sum(count) AS visits,
+             count(*) FILTER (WHERE depdate = arrdate) AS departures_same_day
+      FROM current_arrivals GROUP BY 1, 2)""",
+)
+
+ROLLING_7DAY_PORT_ARRIVALS_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    DAILY,
+    """SELECT port, day, visits,
+       sum(visits) OVER (PARTITION BY port ORDER BY day ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+         AS rolling_7d
+FROM day_grid""",
+)
+
+DETECT_ARRIVAL_SPIKES_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    DAILY,
+    """SELECT port, day, visits, s / n AS mean, (n * visits - s) / sqrt(n * q - s * s) AS z FROM (
+  SELECT *, CAST(count(*) OVER w AS DOUBLE) AS n, sum(visits) OVER w AS s,
+         sum(visits * visits) OVER w AS q
+  FROM day_grid WINDOW w AS (PARTITION BY port, isodow(day)))
+WHERE n * q - s * s > 0 AND n * visits - s > 0
+  AND (n * visits - s) * (n * visits - s) >= 9 * (n * q - s * s)""",
+)
+
+AIRLINE_VOLUME_BY_PORT_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    """SELECT port, airline, visits, flights, visits / sum(visits) OVER (PARTITION BY port) AS share
+FROM (SELECT upper(trim(i94port)) AS port, airline, sum(count) AS visits,
+             count(DISTINCT (fltno, arrdate))
+               FILTER (WHERE fltno IS NOT NULL AND arrdate IS NOT NULL) AS flights
+      FROM current_arrivals WHERE i94mode = 1 AND i94port IS NOT NULL GROUP BY 1, 2)""",
+)
+
+FLIGHT_ARRIVALS_PER_DAY_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    """SELECT airline, fltno, DATE '1960-01-01' + CAST(arrdate AS INTEGER) AS arrival_day,
+       upper(trim(i94port)) AS port, count(*) AS passengers,
+       count(DISTINCT i94res) AS residence_countries
+FROM current_arrivals
+WHERE airline IS NOT NULL AND fltno IS NOT NULL AND fltno <> 'UNKNOWN'
+GROUP BY 1, 2, 3, 4""",
+)
+
+MODE_MIX_BY_PORT_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    f"""SELECT port, mode, visits, visits / sum(visits) OVER (PARTITION BY port) AS share
+FROM (SELECT upper(trim(a.i94port)) AS port, coalesce(m.mode, 'unknown') AS mode,
+             sum(a.count) AS visits
+      FROM current_arrivals a
+      LEFT JOIN (SELECT travel_mode_code, min(mode) AS mode FROM travel_modes GROUP BY 1) m
+        ON m.travel_mode_code = {code_text_sql('a.i94mode')}
+      WHERE a.i94port IS NOT NULL GROUP BY 1, 2)""",
+)

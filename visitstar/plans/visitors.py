@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..functions import age_band, clean_text, code_text, decade_age_band, season
 from ..operators import broadcast_checked, current_records
 from ..tables import RawTables
-from .traffic import country_names
+from .sql_common import CURRENT_ARRIVALS, code_text as code_text_sql, sql_with
+from .traffic import COUNTRY_NAMES, country_names
 
 
 def _share(partition: list[str]):
@@ -199,3 +200,124 @@ def visits_cube_purpose_mode_visa(spark: SparkSession, folder: str) -> DataFrame
     return r.cube("purpose", "mode", "visatype").agg(
         F.grouping_id().cast("int").alias("grouping_id"), F.sum("count").alias("visits")
     ).select("purpose", "mode", "visatype", "grouping_id", "visits")
+
+
+# ---------------------------------------------------------------- reference SQL
+LABELS = """purposes AS (SELECT travel_purpose_code, min(travel_purpose) AS travel_purpose
+             FROM travel_purposes GROUP BY 1),
+modes AS (SELECT travel_mode_code, min(mode) AS mode FROM travel_modes GROUP BY 1),
+visas AS (SELECT visa_code, min(visa_category) AS visa_category FROM visa_types GROUP BY 1)"""
+
+_DECADE_BAND = """CASE WHEN i94bir IS NULL OR i94bir < 0 THEN 'unknown' WHEN i94bir >= 90 THEN '90+'
+     ELSE CAST(CAST(floor(i94bir / 10) * 10 AS INTEGER) AS VARCHAR) || '-'
+          || CAST(CAST(floor(i94bir / 10) * 10 + 9 AS INTEGER) AS VARCHAR) END"""
+
+VISITS_BY_PROFILE_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    COUNTRY_NAMES,
+    LABELS,
+    f"""SELECT n.country AS residence_country, v.visa_category, p.travel_purpose, m.mode,
+       CASE WHEN a.i94bir IS NULL OR a.i94bir < 0 THEN 'unknown' WHEN a.i94bir < 18 THEN '0-17'
+            WHEN a.i94bir < 35 THEN '18-34' WHEN a.i94bir < 55 THEN '35-54' ELSE '55+' END
+         AS age_band,
+       a.gender, sum(a.count) AS visits
+FROM current_arrivals a
+LEFT JOIN country_names n ON n.country_code = a.i94res
+LEFT JOIN visas v ON v.visa_code = a.visatype
+LEFT JOIN purposes p ON p.travel_purpose_code = {code_text_sql('a.i94visa')}
+LEFT JOIN modes m ON m.travel_mode_code = {code_text_sql('a.i94mode')}
+GROUP BY 1, 2, 3, 4, 5, 6""",
+)
+
+_WITH_PURPOSE = f"""with_purpose AS (
+  SELECT a.*, p.travel_purpose AS purpose FROM current_arrivals a
+  LEFT JOIN purposes p ON p.travel_purpose_code = {code_text_sql('a.i94visa')})"""
+
+AGE_BAND_BY_PURPOSE_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    LABELS,
+    _WITH_PURPOSE,
+    f"""SELECT purpose, age_band, visits, visits / sum(visits) OVER (PARTITION BY purpose) AS share
+FROM (SELECT purpose, {_DECADE_BAND} AS age_band, sum(count) AS visits
+      FROM with_purpose GROUP BY 1, 2)""",
+)
+
+PURPOSE_MIX_BY_SEASON_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    LABELS,
+    _WITH_PURPOSE,
+    """SELECT year, season, purpose, visits,
+       visits / sum(visits) OVER (PARTITION BY year, season) AS share
+FROM (SELECT CAST(i94yr AS INTEGER) AS year,
+             CASE WHEN i94mon IN (12, 1, 2) THEN 'winter' WHEN i94mon IN (3, 4, 5) THEN 'spring'
+                  WHEN i94mon IN (6, 7, 8) THEN 'summer' WHEN i94mon IN (9, 10, 11) THEN 'autumn'
+             END AS season, purpose, sum(count) AS visits
+      FROM with_purpose GROUP BY 1, 2, 3)""",
+)
+
+GENDER_MIX_BY_ORIGIN_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    COUNTRY_NAMES,
+    """g AS (
+  SELECT CAST(i94cit AS INTEGER) AS citizenship_code, sum(count) AS visits,
+         sum(CASE WHEN upper(trim(gender)) = 'F' THEN count ELSE 0.0 END) AS female,
+         sum(CASE WHEN upper(trim(gender)) = 'M' THEN count ELSE 0.0 END) AS male,
+         sum(CASE WHEN upper(trim(gender)) NOT IN ('F', 'M') THEN count ELSE 0.0 END) AS other,
+         sum(CASE WHEN gender IS NULL THEN count ELSE 0.0 END) AS unknown
+  FROM current_arrivals WHERE i94cit IS NOT NULL GROUP BY 1)""",
+    """SELECT g.citizenship_code, n.country, g.visits, g.female, g.male, g.other, g.unknown,
+       CASE WHEN g.female + g.male <> 0 THEN g.female / (g.female + g.male) END AS female_share
+FROM g LEFT JOIN country_names n ON n.country_code = g.citizenship_code""",
+)
+
+STAY_LENGTH_BY_VISA_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    """SELECT upper(trim(visatype)) AS visatype, count(*) AS records, count(stay) AS with_stay,
+       avg(stay) AS mean_stay, quantile_disc(stay, 0.5) AS median_stay,
+       quantile_disc(stay, 0.9) AS p90_stay, max(stay) AS max_stay
+FROM (SELECT *, CASE WHEN depdate - arrdate >= 0 THEN depdate - arrdate END AS stay
+      FROM current_arrivals)
+GROUP BY 1""",
+)
+
+VISA_POST_ORIGIN_MIX_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    """SELECT residence_code, visapost, visits,
+       visits / sum(visits) OVER (PARTITION BY residence_code) AS share
+FROM (SELECT CAST(i94res AS INTEGER) AS residence_code, visapost, sum(count) AS visits
+      FROM current_arrivals WHERE visapost IS NOT NULL AND i94res IS NOT NULL GROUP BY 1, 2)""",
+)
+
+PORT_STATES = """port_states AS (
+  SELECT state_code, min(state) AS port_state FROM location_codes
+  WHERE country = 'United States' AND state_code IS NOT NULL GROUP BY state_code)"""
+
+ADDRESS_STATE_VS_PORT_STATE_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    PORT_STATES,
+    """j AS (
+  SELECT p.port_state, a.count, upper(trim(a.i94addr)) AS addr,
+         upper(trim(a.i94addr)) IN (SELECT port_state FROM port_states WHERE port_state IS NOT NULL)
+           AS addr_known
+  FROM current_arrivals a JOIN port_states p ON p.state_code = a.i94port),
+s AS (
+  SELECT port_state, sum(count) AS visits,
+         sum(CASE WHEN addr = port_state THEN count ELSE 0.0 END) AS same_state,
+         sum(CASE WHEN addr_known AND addr <> port_state THEN count ELSE 0.0 END) AS other_state,
+         sum(CASE WHEN (addr = port_state) IS NOT TRUE
+                   AND (addr_known AND addr <> port_state) IS NOT TRUE THEN count ELSE 0.0 END)
+           AS unknown_addr
+  FROM j GROUP BY port_state)""",
+    """SELECT *, CASE WHEN same_state + other_state <> 0
+                 THEN other_state / (same_state + other_state) END AS out_of_state_share
+FROM s""",
+)
+
+VISITS_CUBE_PURPOSE_MODE_VISA_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    """SELECT purpose, mode, visatype, CAST(GROUPING(purpose, mode, visatype) AS INTEGER) AS grouping_id,
+       sum(count) AS visits
+FROM (SELECT CAST(i94visa AS INTEGER) AS purpose, CAST(i94mode AS INTEGER) AS mode,
+             upper(trim(visatype)) AS visatype, count FROM current_arrivals)
+GROUP BY CUBE (purpose, mode, visatype)""",
+)

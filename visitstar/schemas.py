@@ -13,9 +13,28 @@ from pyspark.sql import types as T
 D, S, I, L = T.DoubleType(), T.StringType(), T.IntegerType(), T.LongType()
 
 
+_TYPES = {
+    "int": T.IntegerType(),
+    "bigint": T.LongType(),
+    "double": T.DoubleType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "date": T.DateType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
 def struct(spec: str) -> T.StructType:
-    """Build a StructType from a DDL string such as ``"a int, b string"``."""
-    return T.StructType.fromDDL(spec)
+    """A nullable StructType from ``"name type, ..."`` with simple type names.
+
+    Built without a Spark session, so schemas can be imported anywhere.
+    """
+    fields = []
+    for part in spec.split(","):
+        name, type_name = part.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 # Raw arrival records, field names as they land from the border system.
