@@ -115,7 +115,9 @@ class TableSpec:
     """A star table: its typed schema, its required (NOT NULL) column and key.
 
     ``renames`` maps a field name found in the loaded files to the table column
-    it fills; ``partition_by`` is the column the builder partitions files by.
+    it fills; ``partition_by`` is the column the builder partitions files by;
+    ``codes`` are text columns whose numeric values are stored as
+    whole-number text ('101', not '101.0').
     """
 
     name: str
@@ -124,6 +126,7 @@ class TableSpec:
     primary_key: str | None = None
     renames: dict[str, str] = field(default_factory=dict)
     partition_by: str | None = None
+    codes: tuple[str, ...] = ()
 
 
 # The nine warehouse tables. Measures are double (fractions are kept) and the
@@ -143,6 +146,7 @@ STAR_TABLES: dict[str, TableSpec] = {
             ),
             required="i94rec",
             primary_key="i94rec",
+            codes=("i94_citizenship", "i94_residence"),
             renames={
                 "i94_residence_temp_id": "residence_temp_id",
                 "i94_port_temp_id": "port_temp_id",
@@ -156,6 +160,7 @@ STAR_TABLES: dict[str, TableSpec] = {
                 "state_code string, city string, state string"
             ),
             required="location_code_id",
+            codes=("country_code",),
         ),
         TableSpec(
             "travel_mode_dim",
@@ -214,3 +219,11 @@ STAR_TABLES: dict[str, TableSpec] = {
         ),
     ]
 }
+
+# Staged visits converted to the fact's declared types (no temperature ids).
+CONFORMED_ARRIVALS = TableSpec(
+    "conformed_arrivals",
+    T.StructType(STAR_TABLES["i94_visit_details_fact"].schema.fields[:16]),
+    required="i94rec",
+    codes=("i94_citizenship", "i94_residence"),
+)

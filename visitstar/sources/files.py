@@ -61,6 +61,23 @@ def sink_json(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").json(path)
 
 
+def inferred_schema(spark: SparkSession, path: str, infer_timestamp: bool = False) -> DataFrame:
+    """Columns and types a schema-on-read of JSON lines gives, scanning every record.
+
+    One row per inferred top-level field, in Spark's (name) order:
+    position (1-based), column_name, data_type. Fields that are absent or
+    NULL in every record do not appear.
+    """
+    df = (
+        spark.read.option("samplingRatio", 1.0)
+        .option("inferTimestamp", infer_timestamp)
+        .option("prefersDecimal", False)
+        .json(path)
+    )
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
 def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a stored Parquet table back with its declared schema.
 
