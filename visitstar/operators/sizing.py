@@ -24,7 +24,12 @@ def materialize(df: DataFrame) -> DataFrame:
     inputs.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # A reliable checkpoint writes its input in a second job; caching first
+    # keeps that second job from recomputing the plan.
+    cached = df.persist()
+    stored = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return stored
 
 
 def broadcast_checked(
