@@ -1,6 +1,12 @@
 import os
 import posixpath
 
+REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+# Python workers import the package from here.
+os.environ["PYTHONPATH"] = os.pathsep.join(
+    [REPO] + [p for p in os.environ.get("PYTHONPATH", "").split(os.pathsep) if p]
+)
+
 import pytest
 from pyspark.sql import SparkSession
 

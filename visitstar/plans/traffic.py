@@ -310,18 +310,22 @@ def mode_mix_by_port(spark: SparkSession, folder: str) -> DataFrame:
     return m.select("port", "mode", "visits", _share_of(["port"]).alias("share"))
 
 
-def approx_distinct_admissions(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct admission numbers per port and month (HyperLogLog++).
-
-    Each task keeps a fixed-size sketch per group, so memory and shuffle do
-    not grow with the number of admissions.
+def approx_distinct_admissions(spark: SparkSession, folder: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct admission numbers per port and month, from HLL sketches.
+
+    Each task keeps one bounded sketch per group (2^``lg_k`` registers at
+    most), so memory and shuffle do not grow with the number of admissions.
+    Small groups stay exact: the sketch keeps individual hash coupons until
+    a group is large, and only then switches to registers (relative
+    standard error about 0.8% at ``lg_k`` 14).
     """
     a = with_port(RawTables(spark, folder).arrivals)
+    sketch = F.hll_sketch_agg(F.col("admnum").cast("string"), lg_k)
     return a.groupBy(
         "port",
         F.col("i94yr").cast("int").alias("year"),
         F.col("i94mon").cast("int").alias("month"),
-    ).agg(F.approx_count_distinct("admnum", rsd).alias("admissions_est"))
+    ).agg(F.hll_sketch_estimate(sketch).alias("admissions_est"))
 
 
 def approx_age_quantiles_by_port(
