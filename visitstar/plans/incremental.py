@@ -28,7 +28,6 @@ from ..tables import RawTables
 from . import star
 
 BUCKET = "__bucket"
-DEFAULT_BUCKETS = 64
 STORE_SCHEMA = T.StructType(schemas.ARRIVALS.fields + [T.StructField(BUCKET, T.IntegerType())])
 
 
@@ -57,8 +56,17 @@ def read_current_state(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], schemas.ARRIVALS)
 
 
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``batch`` (raw arrival rows) into the store, rewriting touched buckets only."""
+def default_buckets(spark: SparkSession) -> int:
+    """Hash buckets of the store: the session's shuffle partitions, sized for the cluster."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def merge_batch(spark: SparkSession, root: str, batch: DataFrame, buckets: int | None = None) -> None:
+    """Merge ``batch`` (raw arrival rows) into the store, rewriting touched buckets only.
+
+    The bucket count must stay the same for the life of a store.
+    """
+    buckets = buckets or default_buckets(spark)
     bucketed = batch.withColumn(BUCKET, F.pmod(F.xxhash64("cicid"), F.lit(buckets)).cast("int"))
     touched = [r[0] for r in bucketed.select(BUCKET).distinct().collect()]
     if not touched:
@@ -90,7 +98,7 @@ def merge_landings(
     arrivals: DataFrame,
     root: str,
     days_per_batch: int | None = None,
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge landed arrivals into the current-state store at ``root``, in landing-day order.
 

@@ -58,19 +58,20 @@ def countries_of(locations: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------- temperatures
-def temperatures_dim(
+TEMPERATURE_NATURAL_KEY = ("country", "state", "month", "p_loc_id", "c_loc_id")
+
+
+def temperature_rows(
     readings: DataFrame, locations: DataFrame, match_country: bool = False
 ) -> DataFrame:
-    """Monthly climate per port and per foreign subdivision, with stable ids.
+    """The temperature dimension's rows before ids, with their natural key.
 
     Readings are averaged per (country, state, month) as stored; the count
     includes NULL readings. Each group is copied to every port whose state
     equals the reading's state (country ignored unless ``match_country``),
     and the reading's country name is matched to a non-US country code.
-    ``temperature_id`` is the 0-based rank by reading country, reading
-    state, month, port location id and country location id (NULLs first);
-    it never depends on partitioning, so a fact built later refers to the
-    ids of the stored dimension.
+    The natural key is (reading country, reading state, month, port
+    location id, country location id).
     """
     groups = readings.groupBy("country", "state", "month").agg(
         F.avg("avg_temp").alias("temp_average"),
@@ -98,12 +99,8 @@ def temperatures_dim(
         what="countries",
     )
     both = with_ports.join(countries, with_ports["country"] == countries["c_country"], "left")
-    order = [
-        F.col(c).asc_nulls_first() for c in ("country", "state", "month", "p_loc_id", "c_loc_id")
-    ]
-    ranked = stable_row_ids(both, order, id_col="temperature_id")
-    return ranked.select(
-        "temperature_id",
+    return both.select(
+        *TEMPERATURE_NATURAL_KEY,
         F.col("month").alias("temp_month"),
         F.col("p_state_code").alias("i94_state_code"),
         F.col("c_code").alias("i94_country_code"),
@@ -115,6 +112,34 @@ def temperatures_dim(
     )
 
 
+TEMPERATURE_COLUMNS = (
+    "temperature_id",
+    "temp_month",
+    "i94_state_code",
+    "i94_country_code",
+    "temp_average",
+    "stat_count",
+    "temp_city",
+    "temp_state",
+    "temp_country",
+)
+
+
+def temperatures_dim(
+    readings: DataFrame, locations: DataFrame, match_country: bool = False
+) -> DataFrame:
+    """Monthly climate per port and per foreign subdivision, with stable ids.
+
+    ``temperature_id`` is the 0-based rank of the natural key (reading
+    country, reading state, month, port location id, country location id;
+    ascending, NULLs first); it never depends on partitioning, so a fact
+    built later refers to the ids of the stored dimension.
+    """
+    rows = temperature_rows(readings, locations, match_country)
+    order = [F.col(c).asc_nulls_first() for c in TEMPERATURE_NATURAL_KEY]
+    return stable_row_ids(rows, order, id_col="temperature_id").select(*TEMPERATURE_COLUMNS)
+
+
 # ---------------------------------------------------------------- demographics
 def _attach_ports(by_state: DataFrame, locations: DataFrame) -> DataFrame:
     ports = broadcast_checked(
@@ -247,6 +272,39 @@ def one_row_per_key(dim: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def averages_by_key(rows: DataFrame, key: list[str]) -> DataFrame:
+    """One temperature row per key from id-less rows: highest stat_count, then smallest natural key.
+
+    The natural key orders rows exactly as their ids would, so this picks
+    the same row as the id-based reduction without computing ids.
+    """
+    best = F.min(
+        F.struct(
+            (-F.col("stat_count")).alias("neg_count"),
+            *[F.col(c) for c in TEMPERATURE_NATURAL_KEY],
+            F.col("temp_average"),
+        )
+    )
+    return rows.groupBy(*key).agg(best.alias("__best")).select(
+        *key, F.col("__best.temp_average").alias("temp_average")
+    )
+
+
+def average_lookups(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Residence and port lookups of one temperature average per key (size-checked)."""
+    residence = averages_by_key(
+        rows.where(F.col("i94_country_code").isNotNull()), ["i94_country_code", "temp_month"]
+    )
+    port = averages_by_key(
+        rows.where(F.col("i94_state_code").isNotNull() & (F.col("temp_country") == UNITED_STATES)),
+        ["i94_state_code", "temp_month"],
+    )
+    return (
+        broadcast_checked(residence, what="residence temperatures"),
+        broadcast_checked(port, what="port temperatures"),
+    )
+
+
 def temperature_lookups(
     temperatures: DataFrame, one_row_per_visit: bool = False
 ) -> tuple[DataFrame, DataFrame]:
