@@ -1,8 +1,9 @@
 """Builders of the star schema: staged visits, dimensions and the visits fact.
 
 Each builder takes and returns DataFrames; reading and writing stay outside
-(see ``visitstar.plans.build``). Defaults reproduce the original pipeline's
-values, including its known quirks; corrections are named options.
+(see ``visitstar.plans.build``). Defaults keep the warehouse's established
+rules (state sums, fan-out joins on state and country); corrections are named
+options.
 """
 
 from __future__ import annotations
@@ -183,7 +184,7 @@ def state_demographics_dim(
     """One row per state and port with population totals.
 
     By default every input row counts (race rows repeat their city's totals)
-    and ``median_age`` is a sum, as the original pipeline computes it. With
+    and ``median_age`` is a sum, the warehouse's established figure. With
     ``one_row_per_city`` each (city, state_code) first collapses to one row
     (the maximum of each measure), and ``median_age='avg'`` averages it.
     """
@@ -347,7 +348,7 @@ def visits_fact(
     The residence id matches the visitor's country code (as whole-number
     text) and month, the port id the port code and month; NULL never
     matches. By default a visit repeats once per matching dimension row, as
-    in the original pipeline. With ``one_row_per_visit`` each lookup first
+    in the warehouse's established fact. With ``one_row_per_visit`` each lookup first
     reduces to one row per key, so every staged row appears exactly once.
     ``with_averages`` also copies both rows' ``temp_average``. The dimension
     is small (places x months x ports) and is broadcast after a size check,
