@@ -42,6 +42,7 @@ CASES = [
     (visitors.visa_post_origin_mix, visitors.VISA_POST_ORIGIN_MIX_SQL),
     (visitors.address_state_vs_port_state, visitors.ADDRESS_STATE_VS_PORT_STATE_SQL),
     (visitors.visits_cube_purpose_mode_visa, visitors.VISITS_CUBE_PURPOSE_MODE_VISA_SQL),
+    (visitors.overstay_by_visa, visitors.OVERSTAY_BY_VISA_SQL),
     (demographics.visits_vs_state_demographics, demographics.VISITS_VS_STATE_DEMOGRAPHICS_SQL),
     (demographics.visits_vs_ethnicity_mix, demographics.VISITS_VS_ETHNICITY_MIX_SQL),
     (demographics.visits_foreign_born_correlation, demographics.VISITS_FOREIGN_BORN_CORRELATION_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions import age_band, clean_text, code_text, decade_age_band, season
+from ..functions import age_band, arrival_day, clean_text, code_text, decade_age_band, season
 from ..operators import broadcast_checked, current_records
 from ..tables import RawTables
 from .sql_common import CURRENT_ARRIVALS, code_text as code_text_sql, sql_with
@@ -132,6 +132,33 @@ def stay_length_by_visa(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def admitted_until() -> F.Column:
+    """The admitted-until date (``dtaddto``, mmddyyyy); NULL for 'D/S' or unreadable text."""
+    return F.try_to_timestamp(F.col("dtaddto"), F.lit("MMddyyyy")).cast("date")
+
+
+def overstay_by_visa(spark: SparkSession, folder: str) -> DataFrame:
+    """Per visa type, visitors who departed after their admitted-until date.
+
+    Over current records: records, with_admit_date (a readable admitted-until
+    date), departed_with_date (that and a departure), overstays (departure
+    day after the admitted-until date), and the mean and longest overstay in
+    days among overstays.
+    """
+    r = current_records(RawTables(spark, folder).arrivals)
+    until = admitted_until()
+    late = F.datediff(arrival_day("depdate"), until)
+    over = F.when(late > 0, late)
+    return r.groupBy(clean_text("visatype").alias("visatype")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(until).alias("with_admit_date"),
+        F.count_if(F.col("depdate").isNotNull() & until.isNotNull()).alias("departed_with_date"),
+        F.count(over).alias("overstays"),
+        F.avg(over).alias("mean_overstay_days"),
+        F.max(over).cast("long").alias("max_overstay_days"),
+    )
+
+
 def visa_post_origin_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which visa-issuing posts serve visitors from each country of residence."""
     r = current_records(RawTables(spark, folder).arrivals).where(
@@ -321,3 +348,17 @@ FROM (SELECT CAST(i94visa AS INTEGER) AS purpose, CAST(i94mode AS INTEGER) AS mo
              upper(trim(visatype)) AS visatype, count FROM current_arrivals)
 GROUP BY CUBE (purpose, mode, visatype)""",
 )
+
+OVERSTAY_BY_VISA_SQL = sql_with(
+    CURRENT_ARRIVALS,
+    """SELECT upper(trim(visatype)) AS visatype, count(*) AS records,
+       count(until) AS with_admit_date,
+       count(*) FILTER (WHERE depdate IS NOT NULL AND until IS NOT NULL) AS departed_with_date,
+       count(*) FILTER (WHERE late > 0) AS overstays,
+       avg(late) FILTER (WHERE late > 0) AS mean_overstay_days,
+       CAST(max(late) FILTER (WHERE late > 0) AS BIGINT) AS max_overstay_days
+FROM (SELECT *, (DATE '1960-01-01' + CAST(depdate AS INTEGER)) - until AS late
+      FROM (SELECT *, CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) AS until
+            FROM current_arrivals))
+GROUP BY 1""",
+)
