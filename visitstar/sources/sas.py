@@ -11,6 +11,7 @@ to eight characters) or, failing that, by name, case-insensitively.
 from __future__ import annotations
 
 import datetime as dt
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -113,6 +114,10 @@ def scan_sas_xport(
     if not paths:
         return spark.createDataFrame([], schema)
     files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(len(paths))
+    # Ship this module's code with the task, so workers need only pandas.
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
     def decode(batches):
         return read_xport_partition(batches, schema, chunk_rows)
