@@ -48,3 +48,25 @@ def test_stream_dedupe_restart_emits_no_row_twice(spark, tmp_path):
     again = streams.stream_dedupe(spark, str(landing / "a"), checkpoint, sink)
     assert again.count() == first == arrivals.limit(20).distinct().count()
     assert os.path.isdir(os.path.join(checkpoint, "offsets"))
+
+
+def test_sorted_sink_keeps_key_order_across_files_and_splits_a_hot_key(spark, tmp_path):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    from visitstar.sources.files import sink_sorted_parquet
+
+    hot = [("HOT", float(i)) for i in range(600)]
+    rest = [(f"P{i % 7}", float(1000 + i)) for i in range(300)] + [(None, 5000.0)]
+    df = spark.createDataFrame(hot + rest, "port string, id double")
+    out = str(tmp_path / "sorted")
+    sink_sorted_parquet(df, out, "port", 6, tiebreak="id")
+    runs = []
+    for f in sorted(glob.glob(out + "/part-*.parquet")):
+        ports = pq.read_table(f).column("port").to_pylist()
+        if ports:
+            runs.append(ports)
+    flat = [p for run in runs for p in run]
+    assert flat == sorted(flat, key=lambda p: (p is not None, p or ""))
+    assert sum(1 for run in runs if "HOT" in run) >= 2

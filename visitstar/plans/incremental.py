@@ -80,7 +80,7 @@ def merge_batch(spark: SparkSession, root: str, batch: DataFrame, buckets: int |
     # overwrite never reads the files it is writing.
     merged = materialize(merged)
     (
-        merged.repartition(BUCKET)
+        merged.hint("rebalance", BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -137,9 +137,13 @@ FACT_PARTITIONS = ["i94_year", "i94_month"]
 
 
 def write_fact_months(fact: DataFrame, root: str) -> None:
-    """Write fact rows partitioned by arrival year and month, replacing only those months."""
+    """Write fact rows partitioned by arrival year and month, replacing only those months.
+
+    The rebalance hint groups rows by month before writing, and adaptive
+    execution splits a large month over several tasks and files.
+    """
     (
-        fact.repartition(*FACT_PARTITIONS)
+        fact.hint("rebalance", *FACT_PARTITIONS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*FACT_PARTITIONS)
@@ -211,7 +215,7 @@ def write_sorted_fact(spark: SparkSession, folder: str) -> DataFrame:
     temps = materialize(star.temperatures_dim(t.temperature_readings, t.location_codes))
     fact = star.visits_fact(star.stage_visits(t.arrivals), temps, one_row_per_visit=True)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sink_sorted_parquet(fact, root, "i94_port_of_entry", partitions)
+    sink_sorted_parquet(fact, root, "i94_port_of_entry", partitions, tiebreak="i94rec")
     return read_stored(spark, root, schemas.VISITS_FACT).select(
         "i94rec", "i94_port_of_entry", "i94_month", "count", "i94_residence_temp_id", "i94_port_temp_id"
     )

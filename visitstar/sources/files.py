@@ -87,19 +87,25 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def sink_sorted_parquet(df: DataFrame, path: str, column: str, partitions: int) -> None:
+def sink_sorted_parquet(
+    df: DataFrame, path: str, column: str, partitions: int, tiebreak: str | None = None
+) -> None:
     """Overwrite ``path`` with Parquet range-partitioned and sorted by ``column``.
 
     File i holds the i-th key range, sorted, NULLs first, so each key lies in
     a contiguous run of files and Parquet min/max statistics let a filter on
-    the column skip every other file.
+    the column skip every other file. A ``tiebreak`` column extends the range
+    key, so a key holding a large share of the rows is split over several
+    files instead of one task.
     """
     from pyspark.sql import functions as F
 
-    key = F.col(column).asc_nulls_first()
+    keys = [F.col(column).asc_nulls_first()]
+    if tiebreak is not None:
+        keys.append(F.col(tiebreak).asc_nulls_first())
     (
-        df.repartitionByRange(partitions, key)
-        .sortWithinPartitions(key)
+        df.repartitionByRange(partitions, *keys)
+        .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .parquet(path)
     )
