@@ -61,20 +61,29 @@ def default_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_bucket(batch: DataFrame, buckets: int) -> DataFrame:
+    return batch.withColumn(BUCKET, F.pmod(F.xxhash64("cicid"), F.lit(buckets)).cast("int"))
+
+
+def stored_rows_for(spark: SparkSession, root: str, bucketed: DataFrame) -> tuple[list[int], DataFrame]:
+    """The buckets a bucketed batch touches and the stored rows of those buckets only."""
+    touched = [r[0] for r in bucketed.select(BUCKET).distinct().collect()]
+    try:
+        stored = spark.read.schema(STORE_SCHEMA).parquet(_data_path(root))
+    except AnalysisException:
+        stored = spark.createDataFrame([], STORE_SCHEMA)
+    return touched, stored.where(F.col(BUCKET).isin(touched))
+
+
 def merge_batch(spark: SparkSession, root: str, batch: DataFrame, buckets: int | None = None) -> None:
     """Merge ``batch`` (raw arrival rows) into the store, rewriting touched buckets only.
 
     The bucket count must stay the same for the life of a store.
     """
-    buckets = buckets or default_buckets(spark)
-    bucketed = batch.withColumn(BUCKET, F.pmod(F.xxhash64("cicid"), F.lit(buckets)).cast("int"))
-    touched = [r[0] for r in bucketed.select(BUCKET).distinct().collect()]
+    bucketed = with_bucket(batch, buckets or default_buckets(spark))
+    touched, old = stored_rows_for(spark, root, bucketed)
     if not touched:
         return
-    try:
-        old = spark.read.schema(STORE_SCHEMA).parquet(_data_path(root)).where(F.col(BUCKET).isin(touched))
-    except AnalysisException:
-        old = spark.createDataFrame([], STORE_SCHEMA)
     merged = current_records(old.unionByName(bucketed), columns=schemas.ARRIVAL_COLUMNS + [BUCKET])
     # The merged buckets are computed before any file is replaced, so the
     # overwrite never reads the files it is writing.

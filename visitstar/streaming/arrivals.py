@@ -269,7 +269,9 @@ def current_changes(spark: SparkSession, store: str, batch: DataFrame) -> DataFr
     cols = schemas.ARRIVAL_COLUMNS
     latest = current_records(batch)
     ids = latest.select("cicid")
-    old = incremental.read_current_state(spark, store).join(ids, "cicid", "left_semi")
+    bucketed = incremental.with_bucket(ids, incremental.default_buckets(spark))
+    _, stored = incremental.stored_rows_for(spark, store, bucketed)
+    old = stored.select(*cols).join(ids, "cicid", "left_semi")
     new = current_records(old.unionByName(latest))
     same = F.struct(*[F.col(f"n.{c}") for c in cols]).eqNullSafe(F.struct(*[F.col(f"o.{c}") for c in cols]))
     paired = new.alias("n").join(old.alias("o"), F.col("n.cicid") == F.col("o.cicid"), "left")
