@@ -32,7 +32,7 @@ from ..plans.profiles import lateness_micros
 DAY_MICROS = 86_400_000_000
 
 
-def landed_stream(spark: SparkSession, landing: str, files_per_batch: int = 2) -> DataFrame:
+def landed_stream(spark: SparkSession, landing: str, files_per_batch: int = 4) -> DataFrame:
     """Arrival files as they land, read with the declared raw schema."""
     return (
         spark.readStream.schema(schemas.ARRIVALS)
@@ -90,27 +90,39 @@ def versioned_batch(root: str, update: Callable[[SparkSession, DataFrame, int],
 
 
 # ---------------------------------------------------------------- current state
-def stream_current_state(spark: SparkSession, landing: str, checkpoint: str, store: str) -> DataFrame:
+def stream_current_state(
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    store: str,
+    files_per_batch: int = 4,
+) -> DataFrame:
     """Merge every landed micro-batch into the current-state store keyed by record id."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         incremental.merge_batch(batch.sparkSession, store, batch)
 
     run_available(
-        landed_stream(spark, landing).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     )
     return incremental.read_current_state(spark, store)
 
 
 # ---------------------------------------------------------------- exact repeats
-def stream_dedupe(spark: SparkSession, landing: str, checkpoint: str, sink: str) -> DataFrame:
+def stream_dedupe(
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    sink: str,
+    files_per_batch: int = 4,
+) -> DataFrame:
     """Emit each distinct arrival row once, however late its repeat lands.
 
     Streaming deduplication keeps every row seen so far in the state store,
     which is the price of "however late"; on a cluster use the RocksDB state
     store provider so that state lives on local disk, not on the heap.
     """
-    deduped = landed_stream(spark, landing).dropDuplicates()
+    deduped = landed_stream(spark, landing, files_per_batch).dropDuplicates()
     run_available(
         deduped.writeStream.format("parquet")
         .option("path", sink)
@@ -125,7 +137,12 @@ LATE_SCHEMA = T.StructType(schemas.ARRIVALS.fields + [T.StructField("late_days",
 
 
 def stream_route_late_rows(
-    spark: SparkSession, landing: str, checkpoint: str, out: str, max_late_days: int = 30
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    out: str,
+    max_late_days: int = 30,
+    files_per_batch: int = 4,
 ) -> tuple[DataFrame, DataFrame]:
     """Send rows landing more than ``max_late_days`` after arrival to a quarantine.
 
@@ -133,7 +150,7 @@ def stream_route_late_rows(
     a replayed batch overwrites its own output. Returns (on-time, quarantine).
     """
     late = lateness_micros()
-    stream = landed_stream(spark, landing).withColumns(
+    stream = landed_stream(spark, landing, files_per_batch).withColumns(
         {
             "__late": late,
             "late_days": F.greatest(F.floor(late / DAY_MICROS), F.lit(0)).cast("long"),
@@ -159,14 +176,19 @@ def stream_route_late_rows(
 
 # ---------------------------------------------------------------- enrichment
 def stream_enrich(
-    spark: SparkSession, landing: str, temperatures: DataFrame, checkpoint: str, sink: str
+    spark: SparkSession,
+    landing: str,
+    temperatures: DataFrame,
+    checkpoint: str,
+    sink: str,
+    files_per_batch: int = 4,
 ) -> DataFrame:
     """Append landed arrivals to the visits fact with temperature ids and landed_at.
 
     The dimension is static and small: each lookup is reduced to one row per
     key and broadcast once, so every micro-batch joins without a shuffle.
     """
-    stream = landed_stream(spark, landing)
+    stream = landed_stream(spark, landing, files_per_batch)
     staged = stream.select(
         *[F.col(old).alias(new) for old, new in schemas.STAGE_RENAMES.items()], "landed_at"
     )
@@ -201,7 +223,12 @@ QUALITY_SCHEMA = T.StructType.fromJson(
 
 
 def stream_landing_quality(
-    spark: SparkSession, landing: str, locations: DataFrame, checkpoint: str, out: str
+    spark: SparkSession,
+    landing: str,
+    locations: DataFrame,
+    checkpoint: str,
+    out: str,
+    files_per_batch: int = 4,
 ) -> DataFrame:
     """Running data-quality counts per landing day, updated every micro-batch.
 
@@ -213,7 +240,7 @@ def stream_landing_quality(
         locations.where(F.col("state_code").isNotNull()).select(F.col("state_code").alias("__code")).distinct(),
         what="location state codes",
     )
-    stream = landed_stream(spark, landing)
+    stream = landed_stream(spark, landing, files_per_batch)
     flagged = stream.join(codes, stream["i94port"] == codes["__code"], "left")
     counts = flagged.groupBy(F.to_date("landed_at").alias("landing_day")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -282,7 +309,11 @@ def current_changes(spark: SparkSession, store: str, batch: DataFrame) -> DataFr
 
 
 def stream_port_month_counts(
-    spark: SparkSession, landing: str, checkpoint: str, out: str
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    out: str,
+    files_per_batch: int = 4,
 ) -> DataFrame:
     """Running visits and records per port and month over current records.
 
@@ -313,7 +344,7 @@ def stream_port_month_counts(
         batch.unpersist()
 
     run_available(
-        landed_stream(spark, landing).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     )
     return read_latest(spark, counts, COUNT_SCHEMA)
 
