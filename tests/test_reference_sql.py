@@ -2,7 +2,17 @@
 
 import pytest
 
-from visitstar.plans import build, climate, demographics, profiles, quality, traffic, visitors
+from visitstar.plans import (
+    build,
+    climate,
+    conformed,
+    demographics,
+    incremental,
+    profiles,
+    quality,
+    traffic,
+    visitors,
+)
 
 from .compare import assert_same, duckdb_connection
 
@@ -61,6 +71,12 @@ CASES = [
     (profiles.table_row_counts, profiles.TABLE_ROW_COUNTS_SQL),
     (profiles.fact_referential_integrity, profiles.FACT_REFERENTIAL_INTEGRITY_SQL),
     (profiles.dedupe_arrivals, profiles.DEDUPE_ARRIVALS_SQL),
+    (conformed.conform_arrivals, conformed.CONFORM_ARRIVALS_SQL),
+    (conformed.quarantine_rejected_arrivals, conformed.QUARANTINE_REJECTED_ARRIVALS_SQL),
+    (incremental.upsert_arrival_corrections, incremental.UPSERT_ARRIVAL_CORRECTIONS_SQL),
+    (incremental.read_fact_for_port, incremental.READ_FACT_FOR_PORT_SQL),
+    (incremental.write_sorted_fact, incremental.WRITE_SORTED_FACT_SQL),
+    (build.run_star_build, build.RUN_STAR_BUILD_SQL),
 ]
 
 

@@ -26,6 +26,8 @@ from ..session import new_work_dir
 from ..sources.files import read_stored, sink_sorted_parquet
 from ..tables import RawTables
 from . import star
+from .build import BUILD_VISITS_FACT_ONE_PER_VISIT_SQL
+from .sql_common import CURRENT_ARRIVALS, sql_with
 
 BUCKET = "__bucket"
 STORE_SCHEMA = T.StructType(schemas.ARRIVALS.fields + [T.StructField(BUCKET, T.IntegerType())])
@@ -228,3 +230,18 @@ def write_sorted_fact(spark: SparkSession, folder: str) -> DataFrame:
     return read_stored(spark, root, schemas.VISITS_FACT).select(
         "i94rec", "i94_port_of_entry", "i94_month", "count", "i94_residence_temp_id", "i94_port_temp_id"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+UPSERT_ARRIVAL_CORRECTIONS_SQL = sql_with(CURRENT_ARRIVALS, "SELECT * FROM current_arrivals")
+
+_ONE_PER_VISIT = "fact AS (" + BUILD_VISITS_FACT_ONE_PER_VISIT_SQL + ")"
+
+READ_FACT_FOR_PORT_SQL = f"""WITH {_ONE_PER_VISIT}
+SELECT i94rec, i94_month, count, i94_residence_temp_id, i94_port_temp_id FROM fact
+WHERE i94_port_of_entry = (SELECT i94port FROM arrivals WHERE i94port IS NOT NULL
+                           GROUP BY i94port ORDER BY count(*) DESC, i94port LIMIT 1)"""
+
+WRITE_SORTED_FACT_SQL = f"""WITH {_ONE_PER_VISIT}
+SELECT i94rec, i94_port_of_entry, i94_month, count, i94_residence_temp_id, i94_port_temp_id
+FROM fact"""
