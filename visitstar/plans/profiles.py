@@ -268,10 +268,9 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 def fact_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     """Stored fact rows whose temperature ids are missing from the stored dimension."""
     root = new_work_dir(spark, "integrity")
-    dim = stored_temperatures(spark, folder, root)
-    fact = write_table(
-        spark, star.visits_fact(star.stage_visits(RawTables(spark, folder).arrivals), dim), root, "visits_fact"
-    )
+    dim = stored_temperatures(spark, folder, root, with_json=False)
+    staged = star.stage_visits(RawTables(spark, folder).arrivals)
+    fact = write_table(spark, star.visits_fact(staged, dim), root, "visits_fact", with_json=False)
     ids = broadcast_checked(dim.select(F.col("temperature_id").alias("__id")), what="temperature ids")
     parts = []
     for role, column in (("residence", "i94_residence_temp_id"), ("port", "i94_port_temp_id")):
