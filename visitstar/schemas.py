@@ -115,8 +115,7 @@ class TableSpec:
     """A star table: its typed schema, its required (NOT NULL) column and key.
 
     ``renames`` maps a field name found in the loaded files to the table column
-    it fills; ``partition_by`` is the column the builder partitions files by;
-    ``codes`` are text columns whose numeric values are stored as
+    it fills; ``codes`` are text columns whose numeric values are stored as
     whole-number text ('101', not '101.0').
     """
 
@@ -125,7 +124,6 @@ class TableSpec:
     required: str
     primary_key: str | None = None
     renames: dict[str, str] = field(default_factory=dict)
-    partition_by: str | None = None
     codes: tuple[str, ...] = ()
 
 
@@ -151,7 +149,6 @@ STAR_TABLES: dict[str, TableSpec] = {
                 "i94_residence_temp_id": "residence_temp_id",
                 "i94_port_temp_id": "port_temp_id",
             },
-            partition_by="i94_port_of_entry",
         ),
         TableSpec(
             "location_codes_dim",
@@ -188,7 +185,6 @@ STAR_TABLES: dict[str, TableSpec] = {
             ),
             required="temperature_id",
             primary_key="temperature_id",
-            partition_by="temp_month",
         ),
         TableSpec(
             "state_demographics_dim",
@@ -199,13 +195,11 @@ STAR_TABLES: dict[str, TableSpec] = {
             ),
             required="i94_state_code",
             primary_key="i94_state_code",
-            partition_by="state",
         ),
         TableSpec(
             "ethnicity_by_state_dim",
             struct("i94_state_code string, race string, state string, count bigint"),
             required="race",
-            partition_by="state",
         ),
         TableSpec(
             "us_airports_size_dim",
@@ -215,7 +209,6 @@ STAR_TABLES: dict[str, TableSpec] = {
             ),
             required="i94_port_code",
             primary_key="i94_port_code",
-            partition_by="state_code",
         ),
     ]
 }
