@@ -103,7 +103,9 @@ def stream_current_state(
         incremental.merge_batch(batch.sparkSession, store, batch)
 
     run_available(
-        landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+        landed_stream(spark, landing, files_per_batch)
+        .writeStream.foreachBatch(merge)
+        .option("checkpointLocation", checkpoint)
     )
     return incremental.read_current_state(spark, store)
 
@@ -344,7 +346,9 @@ def stream_port_month_counts(
         batch.unpersist()
 
     run_available(
-        landed_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+        landed_stream(spark, landing, files_per_batch)
+        .writeStream.foreachBatch(handle)
+        .option("checkpointLocation", checkpoint)
     )
     return read_latest(spark, counts, COUNT_SCHEMA)
 
