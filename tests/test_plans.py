@@ -26,3 +26,16 @@ def test_fact_joins_broadcast_the_dimension(spark, sf001):
 def test_port_read_prunes_partitions(spark, sf001):
     plan = _plan(incremental.read_fact_for_port(spark, sf001))
     assert "PartitionFilters: [isnotnull(i94_port_of_entry" in plan
+
+
+def test_dimension_above_the_bound_is_not_broadcast(spark, sf001):
+    from visitstar.operators.sizing import MAX_BROADCAST_ROWS_CONF
+
+    spark.conf.set(MAX_BROADCAST_ROWS_CONF, "1")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(build.build_visits_fact_one_per_visit(spark, sf001))
+    finally:
+        spark.conf.unset(MAX_BROADCAST_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan

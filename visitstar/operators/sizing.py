@@ -12,8 +12,10 @@ from ..session import checkpoint_root
 log = logging.getLogger(__name__)
 
 # A broadcast side must fit in every executor's memory; 2 million narrow
-# dimension rows is a few hundred MB at most.
+# dimension rows is a few hundred MB at most. A session can change the bound
+# with this setting.
 DEFAULT_MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_ROWS_CONF = "spark.visitstar.maxBroadcastRows"
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -32,15 +34,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return stored
 
 
-def broadcast_checked(
-    df: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_ROWS, what: str = "table"
-) -> DataFrame:
+def broadcast_checked(df: DataFrame, max_rows: int | None = None, what: str = "table") -> DataFrame:
     """Broadcast ``df`` only when its row count is at most ``max_rows``.
 
-    The count is one cheap job over an already small or stored relation.
-    Above the bound the frame is returned as is and Spark plans a shuffle
-    join (adaptive execution may still pick a broadcast from runtime sizes).
+    The bound defaults to the session setting ``spark.visitstar.maxBroadcastRows``
+    or 2 million rows. The count is one cheap job over an already small or
+    stored relation. Above the bound the frame is returned as is and Spark
+    plans a shuffle join (adaptive execution may still pick a broadcast from
+    runtime sizes, and splits skewed join keys).
     """
+    if max_rows is None:
+        max_rows = int(df.sparkSession.conf.get(MAX_BROADCAST_ROWS_CONF, str(DEFAULT_MAX_BROADCAST_ROWS)))
     rows = df.count()
     if rows <= max_rows:
         return F.broadcast(df)
