@@ -149,3 +149,20 @@ def test_current_records_prefers_latest_landing_then_greatest_row(spark):
     )
     got = {r.cicid: (r.x, r.landed_at) for r in current_records(df).collect()}
     assert got == {1.0: ("b", t1), 2.0: (None, t0), 3.0: ("z", t1)}
+
+
+def test_match_country_keeps_foreign_subdivisions_off_us_ports(spark):
+    readings = spark.createDataFrame(
+        [("United States", "GA", 1, 50.0), ("Spain", "GA", 1, 60.0)],
+        "country string, state string, month int, avg_temp double",
+    )
+    locations = spark.createDataFrame(
+        [(1, None, "United States", "ATL", "Atlanta", "GA"), (2, 101, "Spain", None, None, None)], LOC
+    )
+    default = {(r.temp_country, r.i94_state_code) for r in star.temperatures_dim(readings, locations).collect()}
+    assert default == {("United States", "ATL"), ("Spain", "ATL")}
+    strict = star.temperatures_dim(readings, locations, match_country=True).collect()
+    assert {(r.temp_country, r.i94_state_code, r.i94_country_code) for r in strict} == {
+        ("United States", "ATL", None),
+        ("Spain", None, "101"),
+    }
