@@ -173,19 +173,29 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row for each distinct text, the one with the largest id."""
-    verdicts = exact_duplicates(docs, id_col, text_col)
-    staying = materialize(
-        verdicts.where("kept").groupBy(F.col(id_col).alias("__id"), F.col("text_sha256").alias("__sha")).agg(F.count(F.lit(1)).alias("__rows"))
-    )
-    matched = docs.join(broadcast_checked(staying, what="documents that stay"), F.col(id_col).eqNullSafe(F.col("__id"))).where(
-        F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256) == F.col("__sha")
+    """``docs`` with one row for each distinct text, the one with the largest id.
+
+    Only copies are looked up, so documents without any are never moved while the list
+    of copies is small enough to broadcast.
+    """
+    verdicts = materialize(
+        exact_duplicates(docs, id_col, text_col)
+        .groupBy(F.col(id_col).alias("__id"), F.col("text_sha256").alias("__sha"), "kept")
+        .agg(F.count(F.lit(1)).alias("__rows"))
+        .where("not kept or __rows > 1")
     )
-    single = matched.where("__rows = 1").select(*[docs[c] for c in docs.columns])
-    if staying.where("__rows > 1").isEmpty():
-        return single
-    repeated = matched.where("__rows > 1").dropDuplicates(["__id", "__sha"]).select(*[docs[c] for c in docs.columns])
-    return single.unionByName(repeated)
+    digest = F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256)
+
+    def listed(rows: DataFrame, how: str, source: DataFrame) -> DataFrame:
+        same = F.col(id_col).eqNullSafe(F.col("__id")) & (digest == F.col("__sha"))
+        return source.join(broadcast_checked(rows.select("__id", "__sha"), what="copies"), same, how)
+
+    staying = listed(verdicts.where("not kept"), "left_anti", docs)
+    repeated = verdicts.where("kept")
+    if repeated.isEmpty():
+        return staying
+    once = listed(repeated, "left_semi", staying).withColumn("__digest", digest).dropDuplicates([id_col, "__digest"])
+    return listed(repeated, "left_anti", staying).unionByName(once.drop("__digest"))
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -195,6 +195,29 @@ def score_quality(
     return source.mapInArrow(run, f"`{id_col}` {id_type}, score double")
 
 
+def keep_good_documents(
+    docs: DataFrame,
+    model: FactorisationMachine,
+    text_col: str = "text",
+    metadata: Mapping[str, Column] | None = None,
+    accept_from: float = ACCEPT_FROM,
+) -> DataFrame:
+    """The rows of ``docs`` whose score is ``accept_from`` or more, as they are."""
+    shared = docs.sparkSession.sparkContext.broadcast((model.bias, model.weights, model.vectors))
+    source = _source(docs, text_col, metadata or {}, F.struct(*[docs[c] for c in docs.columns]).alias("row"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine, classes = FactorisationMachine(*shared.value), _byte_classes()
+        for batch in batches:
+            good = [
+                machine.score(*features(text.as_py(), values.as_py(), classes)) >= accept_from
+                for text, values in zip(batch.column("text"), batch.column("metadata"))
+            ]
+            yield pa.RecordBatch.from_struct_array(batch.column("row").filter(pa.array(good, pa.bool_())))
+
+    return source.mapInArrow(run, docs.schema)
+
+
 def length_metadata() -> dict[str, Column]:
     """The recorded length of a document, in powers of two."""
     return {"length": F.floor(F.log2(F.col("n_chars") + 1))}
