@@ -41,6 +41,11 @@ def byte_alphabet() -> dict[int, str]:
     return table | {byte: chr(256 + place) for place, byte in enumerate(hidden)}
 
 
+def word_pattern() -> regex.Pattern:
+    """What the tokenizer file takes as one word of normalised text."""
+    return regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+
+
 def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     """Characters behind a token that can still change it, at most.
 
@@ -88,30 +93,25 @@ class BytePairEncoder:
         # Only the text rules (normalising, splitting into words) of the library are used.
         self.rules = Tokenizer.from_str(tokenizer_json)
         self.alphabet = byte_alphabet()
+        self.bytes_of = {char: byte for byte, char in self.alphabet.items()}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
-        self.words = regex.compile(
-            r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+"
-        )
+        self.words = word_pattern()
 
     def merged(self, symbols: list[str]) -> list[str]:
-        """Apply all merges to ``symbols``, lowest rank first."""
-        ranks = self.ranks
-        while len(symbols) > 1:
-            found = [ranks.get(pair, NEVER) for pair in zip(symbols, symbols[1:])]
+        """Apply all merges to ``symbols``, lowest rank first and leftmost among equals."""
+        rank_of = self.ranks.get
+        found = [rank_of(pair, NEVER) for pair in zip(symbols, symbols[1:])]
+        while found:
             best = min(found)
             if best == NEVER:
                 break
-            place = found.index(best)
-            pair = (symbols[place], symbols[place + 1])
-            out, i = symbols[:place], place
-            while i < len(symbols):
-                if symbols[i] == pair[0] and i + 1 < len(symbols) and symbols[i + 1] == pair[1]:
-                    out.append(pair[0] + pair[1])
-                    i += 2
-                else:
-                    out.append(symbols[i])
-                    i += 1
-            symbols = out
+            i = found.index(best)
+            symbols[i : i + 2] = [symbols[i] + symbols[i + 1]]
+            del found[i]
+            if i:
+                found[i - 1] = rank_of((symbols[i - 1], symbols[i]), NEVER)
+            if i < len(found):
+                found[i] = rank_of((symbols[i], symbols[i + 1]), NEVER)
         return symbols
 
     def stream_word(self, word: str, window: int = 0) -> Iterator[int]:
@@ -165,10 +165,10 @@ class TokenText:
 
     def __init__(self, encoder: BytePairEncoder, readable: bool = False):
         self.names = encoder.names
-        self.special = set(encoder.special.values())
+        self.special = encoder.special
         self.readable = readable
         self.started = False
-        self.bytes_of = {char: byte for byte, char in encoder.alphabet.items()}
+        self.bytes_of = encoder.bytes_of
         self.pending = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, number: int) -> str:
@@ -179,7 +179,7 @@ class TokenText:
             text = f" {name}" if self.started else name
             self.started = True
             return text
-        if number in self.special:
+        if name in self.special:
             return self.pending.decode(b"", True) + name
         ends = name.endswith(WORD_END)
         data = bytes(self.bytes_of[c] for c in name.removesuffix(WORD_END))

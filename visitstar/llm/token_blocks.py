@@ -10,6 +10,7 @@ writer commits them as a whole on any store, also when tasks are run again.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterator
 
@@ -20,11 +21,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import new_work_dir
-from .byte_pairs import read_tokenizer
+from .byte_pairs import PLAIN_BELOW, WORD_END, read_tokenizer, word_pattern
 from .common import read_table, worker_object
 from .word_pieces import PieceCache, text_slices
 
 BLOCK_TOKENS = 1 << 18
+WORDS_AT_ONCE = 1000
+MAX_CACHED_WORDS = 500_000
 BLOCK_SCHEMA = (
     "shard int, block int, block_start bigint, n_tokens bigint, bits int, payload binary, "
     "doc_ids array<{id_type}>, doc_tokens array<bigint>"
@@ -56,18 +59,48 @@ def unpack(payload: bytes, bits: int, start: int, count: int) -> np.ndarray:
 
 
 def _library_pieces(tokenizer_json: str) -> PieceCache:
+    """Pieces encoded by the tokenizers library, which sees each distinct word once.
+
+    Pieces differ mostly in punctuation and capitals, so far fewer words than pieces are
+    new. Many words are encoded as one text, since the last token of each is a word end.
+    Pieces with special tokens or characters that may combine are left to the library whole.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.no_padding()
     tokenizer.no_truncation()
+    pattern = word_pattern()
+    # Every special token starts with this, so most pieces need one short look.
+    special = os.path.commonprefix([t.content for t in tokenizer.get_added_tokens_decoder().values()])
+    size = tokenizer.get_vocab_size()
+    ends = np.array([(tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(size)])
+    by_word: dict[str, bytes] = {}
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def learn_words(words: list[str]) -> None:
+        for begin in range(0, len(words), WORDS_AT_ONCE):
+            some = words[begin : begin + WORDS_AT_ONCE]
+            ids = ids_of(" ".join(some))
+            edges = [0, *(np.flatnonzero(ends[ids]) + 1).tolist()]
+            if len(edges) == len(some) + 1:
+                by_word.update((word, ids[a:b].tobytes()) for word, a, b in zip(some, edges, edges[1:]))
+            else:
+                by_word.update((word, ids_of(word).tobytes()) for word in some)
 
     def encode(pieces: list[str]) -> list[bytes | None]:
-        found = []
-        for begin in range(0, len(pieces), 20_000):
-            for item in tokenizer.encode_batch_fast(pieces[begin : begin + 20_000], add_special_tokens=False):
-                found.append(np.array(item.ids, "<u4").tobytes() or None)
-        return found
+        if len(by_word) > MAX_CACHED_WORDS:
+            by_word.clear()
+        words = [
+            pattern.findall(p.lower()) if (p.isascii() or max(p) < PLAIN_BELOW) and special not in p else None for p in pieces
+        ]
+        learn_words(list({w for found in words if found for w in found if w not in by_word}))
+        return [
+            (ids_of(piece).tobytes() if found is None else b"".join([by_word[w] for w in found])) or None
+            for piece, found in zip(pieces, words)
+        ]
 
     return PieceCache(encode)
 
@@ -97,8 +130,6 @@ def write_token_blocks(
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import os
-
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
         cache = worker_object("library_pieces", lambda: _library_pieces(shared.value))
         shard = TaskContext.get().partitionId()

@@ -27,7 +27,7 @@ class PieceCache:
         unseen: set[str] = set()
         for text in texts:
             unseen.update(text.replace("\n", " ").split(" "))
-        unseen.difference_update(self.known)
+        unseen = unseen.difference(self.known)  # walks the new pieces, not the cache
         if len(self.known) + len(unseen) > self.limit:
             self.known = {"": None}
             unseen = {p for text in texts for p in text.replace("\n", " ").split(" ")} - {""}
