@@ -26,15 +26,32 @@ def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
 
-def test_merge_resumes_after_stop_and_matches_one_pass(spark, tmp_path):
+def test_merge_takes_late_rows_and_any_restart(spark, tmp_path):
     arrivals = _arrivals(spark)
     want = _rows(current_records(arrivals))
     root = str(tmp_path / "store")
-    incremental.merge_landings(spark, arrivals.where(F.col("landed_at") < "2016-01-08"), root, buckets=4)
-    assert incremental.merged_through(spark, root) == dt.date(2016, 1, 7)
-    incremental.merge_landings(spark, arrivals, root, days_per_batch=1, buckets=4)
+    # A stop within 2016-01-07, and rows of 2016-01-02 that come only later.
+    early = arrivals.where((F.col("landed_at") < "2016-01-08") & ~((F.dayofmonth("landed_at") == 2) & (F.col("depdate") > 10)))
+    incremental.merge_landings(spark, early, root, days_per_commit=3)
+    waiting = {r.landing_day.day: r for r in incremental.merge_progress(spark, arrivals, root).collect()}
+    assert (waiting[2].status, waiting[2].resumes_here, waiting[7].status, waiting[9].status) == ("partial", True, "merged", "pending")
+    shuffles = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    incremental.merge_landings(spark, arrivals, root, days_per_commit=1)
+    spark.conf.set("spark.sql.shuffle.partitions", shuffles)
     assert _rows(incremental.read_current_state(spark, root)) == want
-    incremental.merge_landings(spark, arrivals, root, buckets=4)
+    assert {r.status for r in incremental.merge_progress(spark, arrivals, root).collect()} == {"merged"}
+    incremental.merge_landings(spark, arrivals, root)
+    incremental.compact(spark, root)
+    assert _rows(incremental.read_current_state(spark, root)) == want
+
+
+def test_unfinished_and_replayed_merges_change_nothing(spark, tmp_path):
+    arrivals, root = _arrivals(spark), str(tmp_path / "store")
+    incremental.merge_batch(spark, root, arrivals.where("cicid < 9"), tag="0")
+    want = _rows(incremental.read_current_state(spark, root))
+    arrivals.write.parquet(f"{root}/changes-unfinished")  # written, but never committed
+    incremental.merge_batch(spark, root, arrivals, tag="0")
     assert _rows(incremental.read_current_state(spark, root)) == want
 
 

@@ -18,12 +18,12 @@ def _col(c: str | Column) -> Column:
 
 
 def clean_text(c: str | Column) -> Column:
-    """Trimmed, upper-cased text; NULL stays NULL."""
-    return F.upper(F.trim(_col(c)))
+    """Upper-cased text without white space of any kind around it; NULL stays NULL."""
+    return F.upper(F.btrim(_col(c), F.lit(" \t\n\x0b\f\r\u00a0")))
 
 
 def clean_port(c: str | Column = "i94port") -> Column:
-    """Port code with case and surrounding spaces removed."""
+    """Port code with case and surrounding white space removed."""
     return clean_text(c)
 
 

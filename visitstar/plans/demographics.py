@@ -19,7 +19,7 @@ ACCESS_LABEL = {4: "large", 3: "medium", 2: "small", 1: "other"}
 def visits_by_state(t: RawTables, by_month: bool = False) -> DataFrame:
     """Current visits per destination state (the state of the exact port code)."""
     ports = broadcast_checked(port_states(t.location_codes), what="port states")
-    r = current_records(t.arrivals)
+    r = current_records(t.arrivals, through="count")
     j = r.join(ports, r["i94port"] == ports["state_code"], "inner")
     keys = [F.col("port_state").alias("state")]
     if by_month:
@@ -140,7 +140,7 @@ def visits_by_airport_access(spark: SparkSession, folder: str) -> DataFrame:
     access = broadcast_checked(
         port_access(star.airports_dim(t.airport_codes, t.location_codes)), what="port access"
     )
-    r = current_records(t.arrivals)
+    r = current_records(t.arrivals, through="count")
     j = r.join(access, r["i94port"] == access["i94_port_code"], "left")
     return j.groupBy(
         F.coalesce("access", F.lit("none")).alias("access"),

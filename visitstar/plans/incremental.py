@@ -1,24 +1,23 @@
 """Incremental maintenance: merging corrections, adding a month, port-local reads.
 
-The current-state store keeps one row per record id in Parquet files
-partitioned by a hash bucket of the id. Merging a batch rewrites only the
-buckets the batch touches (dynamic partition overwrite) and then records
-the last merged landing day in a small progress log. The merge keeps, per
-id, the greatest version under a total order (latest landing, then row
-content), so it is associative, commutative and idempotent: merging several
-landing days at once, in any order, or twice gives the same table, and a
-stop in the middle of a merge is repaired by merging the same days again.
+The current-state store keeps what landed as a series of change sets and a log.
+Merging reduces the landed rows to one per record id and appends them; a change set
+counts only once its log entry is committed, so a stop leaves the table as it was. Now
+and then all change sets are compacted into one. The current state is, per id, the
+greatest version under a total order (latest landing, then row content), so merging
+days together, in any order, or twice gives the same table. The log also says how many
+rows of each landing day are merged, which tells days apart that are complete, open or
+have received late rows.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import posixpath
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from .. import schemas
 from ..operators import current_records, materialize
@@ -29,111 +28,119 @@ from . import star
 from .build import BUILD_VISITS_FACT_ONE_PER_VISIT_SQL
 from .sql_common import CURRENT_ARRIVALS, sql_with
 
-BUCKET = "__bucket"
-STORE_SCHEMA = T.StructType(schemas.ARRIVALS.fields + [T.StructField(BUCKET, T.IntegerType())])
+LOG_SCHEMA = "sequence bigint, data string, compacted boolean, tag string, landing_day date, rows bigint"
+DAYS_PER_COMMIT = 180
+# Change sets a read has to combine before they are compacted.
+MAX_CHANGE_SETS = 8
 
 
-def _data_path(root: str) -> str:
-    return posixpath.join(root, "data")
-
-
-def _progress_path(root: str) -> str:
-    return posixpath.join(root, "_progress")
-
-
-def merged_through(spark: SparkSession, root: str) -> dt.date | None:
-    """The last landing day merged into the store, or None for an empty store."""
+def _log(spark: SparkSession, root: str) -> DataFrame:
     try:
-        log = spark.read.parquet(_progress_path(root))
+        return spark.read.schema(LOG_SCHEMA).parquet(posixpath.join(root, "log"))
     except AnalysisException:
-        return None
-    return log.agg(F.max("landing_day")).first()[0]
+        return spark.createDataFrame([], LOG_SCHEMA)
+
+
+def _live_sets(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
+    """Sequence, folder and kind of the last compacted set and every change set after it."""
+    sets = sorted(tuple(r) for r in _log(spark, root).select("sequence", "data", "compacted").distinct().collect())
+    first = max((i for i, (_, _, compacted) in enumerate(sets) if compacted), default=0)
+    return sets[first:]
+
+
+def _commit(spark: SparkSession, root: str, data: str, compacted: bool, tag: str | None, days: DataFrame) -> None:
+    """Make a written set part of the store. One writer at a time is assumed."""
+    last = _log(spark, root).agg(F.max("sequence")).first()[0]
+    entry = days.select(
+        F.lit((last or 0) + 1).cast("long").alias("sequence"),
+        F.lit(data).alias("data"),
+        F.lit(compacted).alias("compacted"),
+        F.lit(tag).cast("string").alias("tag"),
+        "landing_day",
+        F.col("rows").cast("long").alias("rows"),
+    )
+    entry.coalesce(1).write.mode("append").parquet(posixpath.join(root, "log"))
 
 
-def read_current_state(spark: SparkSession, root: str) -> DataFrame:
-    """The stored current-state table (all raw arrival columns)."""
-    try:
-        return spark.read.schema(STORE_SCHEMA).parquet(_data_path(root)).select(*schemas.ARRIVAL_COLUMNS)
-    except AnalysisException:
+def stored_versions(spark: SparkSession, root: str) -> DataFrame:
+    """All stored versions of records; ``current_records`` of them is the current state."""
+    folders = [posixpath.join(root, data) for _, data, _ in _live_sets(spark, root)]
+    if not folders:
         return spark.createDataFrame([], schemas.ARRIVALS)
+    return spark.read.schema(schemas.ARRIVALS).parquet(*folders)
 
 
-def default_buckets(spark: SparkSession) -> int:
-    """Hash buckets of the store: the session's shuffle partitions, sized for the cluster."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def read_current_state(spark: SparkSession, root: str) -> DataFrame:
+    """The stored current-state table (all raw arrival columns)."""
+    versions = stored_versions(spark, root)
+    return versions if len(_live_sets(spark, root)) < 2 else current_records(versions, columns=schemas.ARRIVAL_COLUMNS)
 
 
-def with_bucket(batch: DataFrame, buckets: int) -> DataFrame:
-    return batch.withColumn(BUCKET, F.pmod(F.xxhash64("cicid"), F.lit(buckets)).cast("int"))
+def landing_days(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy(F.to_date("landed_at").alias("landing_day")).agg(F.count(F.lit(1)).alias("rows"))
 
 
-def stored_rows_for(spark: SparkSession, root: str, bucketed: DataFrame) -> tuple[list[int], DataFrame]:
-    """The buckets a bucketed batch touches and the stored rows of those buckets only."""
-    touched = [r[0] for r in bucketed.select(BUCKET).distinct().collect()]
-    try:
-        stored = spark.read.schema(STORE_SCHEMA).parquet(_data_path(root))
-    except AnalysisException:
-        stored = spark.createDataFrame([], STORE_SCHEMA)
-    return touched, stored.where(F.col(BUCKET).isin(touched))
-
-
-def merge_batch(spark: SparkSession, root: str, batch: DataFrame, buckets: int | None = None) -> None:
-    """Merge ``batch`` (raw arrival rows) into the store, rewriting touched buckets only.
+def merge_batch(
+    spark: SparkSession, root: str, batch: DataFrame, tag: str | None = None, days: DataFrame | None = None
+) -> None:
+    """Add ``batch`` (raw arrival rows) to the store.
 
-    The bucket count must stay the same for the life of a store.
+    A ``tag`` names the batch: when it is already in the log nothing happens, so a
+    replayed batch is counted once. ``days`` overrides the row counts to log.
     """
-    bucketed = with_bucket(batch, buckets or default_buckets(spark))
-    touched, old = stored_rows_for(spark, root, bucketed)
-    if not touched:
+    if tag is not None and not _log(spark, root).where(F.col("tag") == tag).isEmpty():
         return
-    merged = current_records(old.unionByName(bucketed), columns=schemas.ARRIVAL_COLUMNS + [BUCKET])
-    # The merged buckets are computed before any file is replaced, so the
-    # overwrite never reads the files it is writing.
-    merged = materialize(merged)
-    (
-        merged.hint("rebalance", BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(_data_path(root))
+    data = f"changes-{uuid.uuid4().hex}"
+    latest = current_records(batch, columns=schemas.ARRIVAL_COLUMNS)
+    latest.write.parquet(posixpath.join(root, data))
+    _commit(spark, root, data, False, tag, days if days is not None else landing_days(batch))
+    if len(_live_sets(spark, root)) > MAX_CHANGE_SETS:
+        compact(spark, root)
+
+
+def compact(spark: SparkSession, root: str) -> None:
+    """Store the current state as one set that replaces all before it."""
+    data = f"compacted-{uuid.uuid4().hex}"
+    read_current_state(spark, root).write.parquet(posixpath.join(root, data))
+    nothing = spark.createDataFrame([(None, 0)], "landing_day date, rows bigint")
+    _commit(spark, root, data, True, None, nothing)
+
+
+def merge_progress(spark: SparkSession, arrivals: DataFrame, root: str) -> DataFrame:
+    """Per landing day of ``arrivals`` its merged and waiting rows, and where a restart resumes."""
+    merged = _log(spark, root).groupBy(F.col("landing_day").alias("day")).agg(F.sum("rows").alias("merged"))
+    days = landing_days(arrivals).join(merged, F.col("landing_day").eqNullSafe(F.col("day")), "left")
+    done = F.least(F.coalesce("merged", F.lit(0)), F.col("rows"))
+    counted = days.select("landing_day", done.alias("merged_rows"), (F.col("rows") - done).alias("pending_rows"))
+    first = counted.where("pending_rows > 0").agg(F.min("landing_day").alias("first"))
+    return counted.crossJoin(F.broadcast(first)).select(
+        "landing_day",
+        "merged_rows",
+        "pending_rows",
+        F.when(F.col("pending_rows") == 0, "merged").when(F.col("merged_rows") == 0, "pending").otherwise("partial").alias("status"),
+        F.coalesce(F.col("landing_day") == F.col("first"), F.lit(False)).alias("resumes_here"),
     )
 
 
-def _record_progress(spark: SparkSession, root: str, day: dt.date) -> None:
-    marker = spark.createDataFrame([(day,)], "landing_day date")
-    marker.write.mode("append").parquet(_progress_path(root))
-
-
 def merge_landings(
-    spark: SparkSession,
-    arrivals: DataFrame,
-    root: str,
-    days_per_batch: int | None = None,
-    buckets: int | None = None,
+    spark: SparkSession, arrivals: DataFrame, root: str, days_per_commit: int = DAYS_PER_COMMIT
 ) -> DataFrame:
     """Merge landed arrivals into the current-state store at ``root``, in landing-day order.
 
-    Only landing days after the last recorded one are merged, so a rerun
-    after a stop resumes at the first unmerged day. ``days_per_batch``
-    merges that many landing days per batch (a daily feed passes 1); by
-    default all pending days form one batch, which gives the same table
-    because the merge is order-independent. Returns the stored table.
+    A day is pending while ``arrivals`` holds more of its rows than the log has merged, so
+    a rerun resumes at the first unmerged day and also takes rows that came late for an
+    earlier one; such a day is merged again as a whole, which changes nothing else. A daily
+    feed has one pending day. A backlog is committed every ``days_per_commit`` days.
+    Returns the stored table.
     """
-    done = merged_through(spark, root)
-    day = F.to_date("landed_at")
-    pending = arrivals if done is None else arrivals.where(day > F.lit(done))
-    if days_per_batch is None:
-        last = pending.agg(F.max(day)).first()[0]
-        if last is not None:
-            merge_batch(spark, root, pending, buckets)
-            _record_progress(spark, root, last)
-        return read_current_state(spark, root)
-    days = [r[0] for r in pending.select(day.alias("d")).distinct().orderBy("d").collect()]
-    for i in range(0, len(days), days_per_batch):
-        chunk = days[i : i + days_per_batch]
-        batch = pending.where(day.between(F.lit(chunk[0]), F.lit(chunk[-1])))
-        merge_batch(spark, root, batch, buckets)
-        _record_progress(spark, root, chunk[-1])
+    pending = (
+        merge_progress(spark, arrivals, root).where("pending_rows > 0")
+        .select("landing_day", "pending_rows").orderBy("landing_day").collect()
+    )
+    for i in range(0, len(pending), days_per_commit):
+        chunk = spark.createDataFrame(pending[i : i + days_per_commit], "landing_day date, rows bigint")
+        day = F.to_date("landed_at").eqNullSafe(F.col("landing_day"))
+        merge_batch(spark, root, arrivals.join(F.broadcast(chunk), day, "left_semi"), days=chunk)
     return read_current_state(spark, root)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..functions import code_text, region_to_state
+from ..functions import clean_text, code_text, region_to_state
 from ..operators import broadcast_checked, lookup, split_by_predicate, stable_row_ids
 
 UNITED_STATES = "United States"
@@ -232,7 +232,7 @@ def airports_dim(
         F.col("state_code").alias("i94_port_code"),
     )
     def key(c: Column) -> Column:
-        return F.upper(F.trim(c)) if ignore_case else c
+        return clean_text(c) if ignore_case else c
 
     ports = broadcast_checked(ports, what="ports")
     matched = us.join(

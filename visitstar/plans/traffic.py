@@ -24,8 +24,9 @@ LAST_DAY = dt.date(2017, 12, 31)
 FIRST_YEAR, LAST_YEAR = 2016, 2017
 
 
-def current(spark: SparkSession, folder: str) -> DataFrame:
-    return current_records(RawTables(spark, folder).arrivals)
+def current(spark: SparkSession, folder: str, through: str = "count") -> DataFrame:
+    """Current records with the arrival columns up to ``through``."""
+    return current_records(RawTables(spark, folder).arrivals, through=through)
 
 
 def with_port(df: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def port_month_visits(records: DataFrame) -> DataFrame:
 
 def monthly_port_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals per port of entry and month; port codes cleaned of case and spaces."""
-    return port_month_visits(current(spark, folder))
+    return port_month_visits(current(spark, folder, through="admnum"))
 
 
 def _known_port_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +88,7 @@ def top_origins_per_port(spark: SparkSession, folder: str, n: int = 5) -> DataFr
     """The ``n`` largest countries of residence at each port, ties kept."""
     t = RawTables(spark, folder)
     v = (
-        with_port(current_records(t.arrivals))
+        with_port(current_records(t.arrivals, through="count"))
         .where(F.col("port").isNotNull() & F.col("i94res").isNotNull())
         .groupBy("port", F.col("i94res").cast("int").alias("residence_code"))
         .agg(F.sum("count").alias("visits"))
@@ -272,7 +273,7 @@ def _share_of(partition: list[str]) -> Column:
 
 def airline_volume_by_port(spark: SparkSession, folder: str) -> DataFrame:
     """Air arrivals by carrier at each port, distinct flights, and the carrier's share."""
-    air = with_port(current(spark, folder)).where(
+    air = with_port(current(spark, folder, through="fltno")).where(
         (F.col("i94mode") == 1) & F.col("port").isNotNull()
     )
     a = air.groupBy("port", "airline").agg(
@@ -284,7 +285,7 @@ def airline_volume_by_port(spark: SparkSession, folder: str) -> DataFrame:
 
 def flight_arrivals_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """Passengers and residence countries per flight, day and port."""
-    f = with_port(current(spark, folder)).where(
+    f = with_port(current(spark, folder, through="fltno")).where(
         F.col("airline").isNotNull() & F.col("fltno").isNotNull() & (F.col("fltno") != "UNKNOWN")
     )
     return f.groupBy(
@@ -298,7 +299,7 @@ def flight_arrivals_per_day(spark: SparkSession, folder: str) -> DataFrame:
 def mode_mix_by_port(spark: SparkSession, folder: str) -> DataFrame:
     """How visitors reach each port: travel mode label ('unknown' if NULL or unmatched)."""
     t = RawTables(spark, folder)
-    r = with_port(current_records(t.arrivals)).where(F.col("port").isNotNull())
+    r = with_port(current_records(t.arrivals, through="count")).where(F.col("port").isNotNull())
     modes = broadcast_checked(
         t.travel_modes.groupBy("travel_mode_code").agg(F.min("mode").alias("mode_label")),
         what="travel modes",

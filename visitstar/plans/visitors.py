@@ -33,7 +33,7 @@ def mode_labels(t: RawTables) -> DataFrame:
 def visits_by_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Visits by residence country, visa category, purpose, mode, age band and gender."""
     t = RawTables(spark, folder)
-    r = current_records(t.arrivals)
+    r = current_records(t.arrivals, through="visatype")
     names = broadcast_checked(country_names(t.location_codes), what="country names")
     visas = _label(t.visa_types, "visa_code", "visa_category", "visa types")
     j = (
@@ -53,7 +53,7 @@ def visits_by_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _with_purpose(t: RawTables) -> DataFrame:
-    r = current_records(t.arrivals)
+    r = current_records(t.arrivals, through="count")
     p = purpose_labels(t)
     return r.join(p, code_text(r["i94visa"]) == p["travel_purpose_code"], "left").withColumnRenamed(
         "travel_purpose", "purpose"
@@ -81,7 +81,7 @@ def purpose_mix_by_season(spark: SparkSession, folder: str) -> DataFrame:
 def gender_mix_by_origin(spark: SparkSession, folder: str) -> DataFrame:
     """Gender composition of visitors per country of citizenship."""
     t = RawTables(spark, folder)
-    r = current_records(t.arrivals).where(F.col("i94cit").isNotNull())
+    r = current_records(t.arrivals, through="gender").where(F.col("i94cit").isNotNull())
     g = clean_text("gender")
 
     def visits_where(cond):
@@ -121,7 +121,7 @@ def stay_length_by_visa(spark: SparkSession, folder: str) -> DataFrame:
     The exact percentiles keep one counter per distinct stay length (whole
     days), so their memory is bounded by the range of stays, not by visits.
     """
-    r = stays(current_records(RawTables(spark, folder).arrivals))
+    r = stays(current_records(RawTables(spark, folder).arrivals, through="visatype"))
     return r.groupBy(clean_text("visatype").alias("visatype")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count("stay").alias("with_stay"),
@@ -145,7 +145,7 @@ def overstay_by_visa(spark: SparkSession, folder: str) -> DataFrame:
     day after the admitted-until date), and the mean and longest overstay in
     days among overstays.
     """
-    r = current_records(RawTables(spark, folder).arrivals)
+    r = current_records(RawTables(spark, folder).arrivals, through="visatype")
     until = admitted_until()
     late = F.datediff(arrival_day("depdate"), until)
     over = F.when(late > 0, late)
@@ -161,7 +161,7 @@ def overstay_by_visa(spark: SparkSession, folder: str) -> DataFrame:
 
 def visa_post_origin_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Which visa-issuing posts serve visitors from each country of residence."""
-    r = current_records(RawTables(spark, folder).arrivals).where(
+    r = current_records(RawTables(spark, folder).arrivals, through="visapost").where(
         F.col("visapost").isNotNull() & F.col("i94res").isNotNull()
     )
     a = r.groupBy(F.col("i94res").cast("int").alias("residence_code"), "visapost").agg(
@@ -188,7 +188,7 @@ def address_state_vs_port_state(spark: SparkSession, folder: str) -> DataFrame:
         port_states(t.location_codes).select(F.col("port_state").alias("addr_state")).distinct(),
         what="states",
     )
-    r = current_records(t.arrivals)
+    r = current_records(t.arrivals, through="count")
     j = r.join(ports, r["i94port"] == ports["state_code"], "inner").withColumn(
         "addr", clean_text("i94addr")
     )
@@ -218,7 +218,7 @@ def visits_cube_purpose_mode_visa(spark: SparkSession, folder: str) -> DataFrame
     for visa type, so a NULL value that is not rolled up stays distinct from
     a subtotal.
     """
-    r = current_records(RawTables(spark, folder).arrivals).select(
+    r = current_records(RawTables(spark, folder).arrivals, through="visatype").select(
         F.col("i94visa").cast("int").alias("purpose"),
         F.col("i94mode").cast("int").alias("mode"),
         clean_text("visatype").alias("visatype"),

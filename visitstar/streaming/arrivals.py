@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .. import schemas
+from ..functions import clean_port
 from ..operators import broadcast_checked, current_records
 from ..plans import incremental, star
 from ..plans.profiles import lateness_micros
@@ -100,7 +101,9 @@ def stream_current_state(
     """Merge every landed micro-batch into the current-state store keyed by record id."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        incremental.merge_batch(batch.sparkSession, store, batch)
+        batch = batch.persist()
+        incremental.merge_batch(batch.sparkSession, store, batch, tag=str(batch_id))
+        batch.unpersist()
 
     run_available(
         landed_stream(spark, landing, files_per_batch)
@@ -253,9 +256,11 @@ def stream_landing_quality(
     )
 
     def replace_days(spark_: SparkSession, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()  # used twice, and its state must advance once
         old = read_latest(spark_, out, QUALITY_SCHEMA)
         kept = old.join(batch.select("landing_day"), "landing_day", "left_anti")
         commit_version(spark_, out, batch_id, kept.unionByName(batch.select(*QUALITY_SCHEMA.fieldNames())))
+        batch.unpersist()
 
     run_available(
         counts.writeStream.outputMode("update")
@@ -279,7 +284,7 @@ COUNT_SCHEMA = T.StructType(
 
 def _contributions(rows: DataFrame, sign: int) -> DataFrame:
     return rows.select(
-        F.upper(F.trim("i94port")).alias("port"),
+        clean_port("i94port").alias("port"),
         F.col("i94yr").cast("int").alias("year"),
         F.col("i94mon").cast("int").alias("month"),
         (F.col("count") * sign).alias("visits"),
@@ -291,16 +296,14 @@ def current_changes(spark: SparkSession, store: str, batch: DataFrame) -> DataFr
     """Count changes a batch causes: new current versions in, replaced versions out.
 
     The batch is reduced to one version per record id and compared with the
-    stored current versions of the same ids (only their hash buckets are
-    read); an id whose current version changes contributes +1 for its new
+    stored current versions of the same ids; an id whose current version changes contributes +1 for its new
     version and -1 for its old one. Exact repeats change nothing.
     """
     cols = schemas.ARRIVAL_COLUMNS
     latest = current_records(batch)
     ids = latest.select("cicid")
-    bucketed = incremental.with_bucket(ids, incremental.default_buckets(spark))
-    _, stored = incremental.stored_rows_for(spark, store, bucketed)
-    old = stored.select(*cols).join(ids, "cicid", "left_semi")
+    stored = incremental.stored_versions(spark, store).join(ids, "cicid", "left_semi")
+    old = current_records(stored, columns=cols)
     new = current_records(old.unionByName(latest))
     same = F.struct(*[F.col(f"n.{c}") for c in cols]).eqNullSafe(F.struct(*[F.col(f"o.{c}") for c in cols]))
     paired = new.alias("n").join(old.alias("o"), F.col("n.cicid") == F.col("o.cicid"), "left")
@@ -342,7 +345,7 @@ def stream_port_month_counts(
                 F.sum("visits").alias("visits"), F.sum("records").cast("long").alias("records")
             )
             commit_version(spark_, counts, batch_id, summed.where(F.col("records") != 0))
-        incremental.merge_batch(spark_, store, batch)
+        incremental.merge_batch(spark_, store, batch, tag=str(batch_id))
         batch.unpersist()
 
     run_available(
