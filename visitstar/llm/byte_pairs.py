@@ -25,6 +25,7 @@ from .word_pieces import PieceCache, text_slices
 
 WORD_END = "</w>"
 NEVER = 1 << 60
+MAX_CACHED_WORDS = 200_000
 # Below this code point no text composes with its neighbours or lowers by context.
 PLAIN_BELOW = "̀"
 
@@ -209,7 +210,7 @@ def _piece_encoder(tokenizer_json: str) -> PieceCache:
                 if len(word) > 100:
                     yield from encoder.stream_word(word)
                     continue
-                if len(by_word) > 400_000:
+                if len(by_word) > MAX_CACHED_WORDS:
                     by_word.clear()
                 ids = by_word[word] = list(encoder.stream_word(word))
             yield from ids

@@ -27,7 +27,8 @@ from .word_pieces import PieceCache, text_slices
 
 BLOCK_TOKENS = 1 << 18
 WORDS_AT_ONCE = 1000
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 300_000
+MAX_CACHED_PIECES = 600_000
 BLOCK_SCHEMA = (
     "shard int, block int, block_start bigint, n_tokens bigint, bits int, payload binary, "
     "doc_ids array<{id_type}>, doc_tokens array<bigint>"
@@ -102,7 +103,7 @@ def _library_pieces(tokenizer_json: str) -> PieceCache:
             for piece, found in zip(pieces, words)
         ]
 
-    return PieceCache(encode)
+    return PieceCache(encode, limit=MAX_CACHED_PIECES)
 
 
 def write_token_blocks(

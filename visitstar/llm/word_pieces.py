@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-# Entries kept by a Python worker before the cache starts anew; about 250 bytes each.
-MAX_CACHED_PIECES = 1_000_000
+# Entries kept by a Python worker before the cache starts anew; 200 to 350 bytes each. A
+# worker keeps its cache between tasks, so this memory is gone for later stages.
+MAX_CACHED_PIECES = 250_000
 # Characters handled at once, so a huge text needs no list of all its pieces.
 SLICE_CHARS = 1 << 20
 
