@@ -25,7 +25,7 @@ from .word_pieces import PieceCache, text_slices
 
 WORD_END = "</w>"
 NEVER = 1 << 60
-MAX_CACHED_WORDS = 200_000
+MAX_CACHED_WORDS = 300_000
 # Below this code point no text composes with its neighbours or lowers by context.
 PLAIN_BELOW = "̀"
 
@@ -197,31 +197,32 @@ def decode(encoder: BytePairEncoder, ids: Iterable[int], readable: bool = False)
 
 
 def _piece_encoder(tokenizer_json: str) -> PieceCache:
+    """Pieces as their decimal ids and the text these decode to, made word by word."""
     encoder = BytePairEncoder(tokenizer_json)
-    by_word: dict[str, list[int]] = {}
+    by_word: dict[str, tuple[bytes, bytes]] = {}
 
-    def ids_of(piece: str) -> Iterator[int]:
+    def written(ids: list[int]) -> tuple[bytes, bytes]:
+        # The decoder works from the ids alone.
+        return " ".join(map(str, ids)).encode(), decode(encoder, ids).encode()
+
+    def of_word(word: str) -> tuple[bytes, bytes]:
+        found = written(list(encoder.stream_word(word)))
+        if len(word) <= 100:
+            by_word[word] = found
+        return found
+
+    def of_piece(piece: str) -> tuple[bytes, bytes] | None:
         if encoder.special_pattern.search(piece):
-            yield from encoder.stream(piece)
-            return
-        for word in encoder.words_of(piece):
-            ids = by_word.get(word)
-            if ids is None:
-                if len(word) > 100:
-                    yield from encoder.stream_word(word)
-                    continue
-                if len(by_word) > MAX_CACHED_WORDS:
-                    by_word.clear()
-                ids = by_word[word] = list(encoder.stream_word(word))
-            yield from ids
+            return written(list(encoder.stream(piece)))
+        parts = [found for w in encoder.words_of(piece) if (found := by_word.get(w) or of_word(w))[0]]
+        if len(parts) < 2:
+            return parts[0] if parts else None
+        return b" ".join([ids for ids, _ in parts]), b" ".join([text for _, text in parts])
 
     def encode(pieces: list[str]) -> list[tuple[bytes, bytes] | None]:
-        found = []
-        for piece in pieces:
-            ids = list(ids_of(piece))
-            # The decoder works from the ids alone.
-            found.append((" ".join(map(str, ids)).encode(), decode(encoder, ids).encode()) if ids else None)
-        return found
+        if len(by_word) > MAX_CACHED_WORDS:
+            by_word.clear()
+        return [of_piece(piece) for piece in pieces]
 
     return PieceCache(encode)
 
