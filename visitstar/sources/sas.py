@@ -91,6 +91,12 @@ def read_xport_partition(
                 reader.close()
 
 
+def one_task_per_path(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Paths as rows, each in a partition of its own."""
+    numbered = spark.createDataFrame(list(enumerate(paths)), "number int, path string")
+    return numbered.repartitionById(len(paths), "number").select("path")
+
+
 def scan_sas_xport(
     spark: SparkSession,
     folder: str,
@@ -113,7 +119,7 @@ def scan_sas_xport(
     paths = [r["path"] for r in listing.collect()]
     if not paths:
         return spark.createDataFrame([], schema)
-    files = spark.createDataFrame([(p,) for p in paths], "path string").repartition(len(paths))
+    files = one_task_per_path(spark, paths)
     # Ship this module's code with the task, so workers need only pandas.
     from pyspark import cloudpickle
 
