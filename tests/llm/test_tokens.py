@@ -1,4 +1,5 @@
 import hashlib
+import json
 import random
 import zlib
 
@@ -70,6 +71,21 @@ def test_encode_and_decode_digests(spark, tokenizer_json, library):
     assert len(got) == len(ODD_TEXTS)
 
 
+def test_each_tokenizer_file_gives_its_own_ids(spark, tokenizer_json, tmp_path):
+    # Made up for the test: the same vocabulary with the ids of two words exchanged.
+    spec = json.loads(tokenizer_json)
+    vocabulary = spec["model"]["vocab"]
+    vocabulary["the</w>"], vocabulary["and</w>"] = vocabulary["and</w>"], vocabulary["the</w>"]
+    texts = documents(spark, ["the end", "and so on"])
+    for number, used in enumerate([tokenizer_json, json.dumps(spec)]):
+        ids = Tokenizer.from_str(used).encode("the end", add_special_tokens=False).ids
+        coded = {r.doc_id: r.ids_sha256 for r in byte_pairs.encode_and_decode(texts, used).collect()}
+        assert coded[0] == hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest()
+        path = str(tmp_path / str(number))
+        token_blocks.write_token_blocks(texts, path, used, 49408, end_id=1)
+        assert token_blocks.read_token_range(spark, path, 0, len(ids)).tolist() == ids
+
+
 @pytest.mark.parametrize("bits", [1, 7, 8, 15, 16, 17])
 def test_packed_ids_unpack_from_any_place(bits):
     ids = np.random.default_rng(bits).integers(0, 2**bits, 999)

@@ -196,9 +196,8 @@ def decode(encoder: BytePairEncoder, ids: Iterable[int], readable: bool = False)
     return "".join([state.feed(number) for number in ids]) + state.finish()
 
 
-def _piece_encoder(tokenizer_json: str) -> PieceCache:
+def _piece_encoder(encoder: BytePairEncoder) -> PieceCache:
     """Pieces as their decimal ids and the text these decode to, made word by word."""
-    encoder = BytePairEncoder(tokenizer_json)
     by_word: dict[str, tuple[bytes, bytes]] = {}
 
     def written(ids: list[int]) -> tuple[bytes, bytes]:
@@ -237,10 +236,11 @@ def encode_and_decode(
     empty and has no tokens. Texts of any length are handled slice by slice.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    kept_as = "byte_pairs_" + hashlib.sha256(tokenizer_json.encode()).hexdigest()
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = worker_object("byte_pair_pieces", lambda: _piece_encoder(shared.value))
+        cache = _piece_encoder(worker_object(kept_as, lambda: BytePairEncoder(shared.value)))
         for batch in batches:
             counts, id_digests, text_digests = [], [], []
             for value in batch.column("text"):

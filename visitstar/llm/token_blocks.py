@@ -10,6 +10,7 @@ writer commits them as a whole on any store, also when tasks are run again.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from ..session import new_work_dir
 from .byte_pairs import PLAIN_BELOW, WORD_END, read_tokenizer, word_pattern
@@ -59,18 +61,20 @@ def unpack(payload: bytes, bits: int, start: int, count: int) -> np.ndarray:
     return flat.reshape(count, bits).astype(np.uint32) @ (np.uint32(1) << np.arange(bits, dtype=np.uint32))
 
 
-def _library_pieces(tokenizer_json: str) -> PieceCache:
+def _library_tokenizer(tokenizer_json: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_padding()
+    tokenizer.no_truncation()
+    return tokenizer
+
+
+def _library_pieces(tokenizer: Tokenizer) -> PieceCache:
     """Pieces encoded by the tokenizers library, which sees each distinct word once.
 
     Pieces differ mostly in punctuation and capitals, so far fewer words than pieces are
     new. Many words are encoded as one text, since the last token of each is a word end.
     Pieces with special tokens or characters that may combine are left to the library whole.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
     pattern = word_pattern()
     # Every special token starts with this, so most pieces need one short look.
     special = os.path.commonprefix([t.content for t in tokenizer.get_added_tokens_decoder().values()])
@@ -124,6 +128,7 @@ def write_token_blocks(
     bits = bits_for(vocabulary_size)
     id_type = docs.schema[id_col].dataType.simpleString()
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
+    kept_as = "tokenizer_" + hashlib.sha256(tokenizer_json.encode()).hexdigest()
     ordered = (
         docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
         .repartitionByRange("id", F.length("text"))
@@ -132,7 +137,7 @@ def write_token_blocks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        cache = worker_object("library_pieces", lambda: _library_pieces(shared.value))
+        cache = _library_pieces(worker_object(kept_as, lambda: _library_tokenizer(shared.value)))
         shard = TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
         block, start, held, ids, lengths, schema = 0, 0, [], [], [], None

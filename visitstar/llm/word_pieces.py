@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-# Entries kept by a Python worker before the cache starts anew; 200 to 350 bytes each. A
-# worker keeps its cache between tasks, so this memory is gone for later stages.
+# Entries kept before the cache starts anew; 200 to 350 bytes each. Every task makes its own
+# cache, so that the memory is free again for later stages.
 MAX_CACHED_PIECES = 400_000
 # Characters handled at once, so a huge text needs no list of all its pieces.
 SLICE_CHARS = 1 << 20
