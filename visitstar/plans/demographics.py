@@ -103,7 +103,7 @@ def visits_foreign_born_correlation(spark: SparkSession, folder: str) -> DataFra
     ).first()
     v = visits_by_state(t, by_month=True)
     months = v.select("year", "month").distinct()
-    per = v.join(F.broadcast(d), "state").select(
+    per = v.join(broadcast_checked(d, what="state figures"), "state").select(
         "year", "month", (F.col("visits") * 1000 / F.col("pop")).alias("x"), "y"
     )
     sums = per.groupBy("year", "month").agg(
