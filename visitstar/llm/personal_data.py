@@ -63,7 +63,7 @@ PATTERNS = (
 
 def _proposals(text: Column, place: int, pattern: Pattern) -> Column:
     """Matches of one pattern with the length and end of the text before each."""
-    guard = text.contains(pattern.guard) if pattern.guard else text.rlike(r"[0-9]{2}" if pattern.kind != "name" else r"\p{Lu}")
+    guard = text.contains(pattern.guard) if pattern.guard else text.rlike(r"[0-9][\x20-]?[0-9]" if pattern.kind != "name" else r"\p{Lu}")
     found = F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(0))
     between = F.split(text, pattern.regex, -1)
     hits = F.zip_with(
