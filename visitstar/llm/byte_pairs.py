@@ -13,7 +13,10 @@ from __future__ import annotations
 import codecs
 import hashlib
 import json
+import os
 from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import regex
@@ -21,13 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .common import read_table, worker_object
-from .word_pieces import PieceCache, text_slices
+from .word_pieces import PLAIN_BELOW, PieceEncoder, word_pattern
 
 WORD_END = "</w>"
 NEVER = 1 << 60
-MAX_CACHED_WORDS = 300_000
-# Below this code point no text composes with its neighbours or lowers by context.
-PLAIN_BELOW = "̀"
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -42,11 +42,6 @@ def byte_alphabet() -> dict[int, str]:
     return table | {byte: chr(256 + place) for place, byte in enumerate(hidden)}
 
 
-def word_pattern() -> regex.Pattern:
-    """What the tokenizer file takes as one word of normalised text."""
-    return regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-
-
 def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     """Characters behind a token that can still change it, at most.
 
@@ -134,11 +129,15 @@ class BytePairEncoder:
             if token in self.ids:
                 yield self.ids[token]
 
+    def in_bytes(self, word: str) -> str:
+        """A word with each of its bytes as the character that stands for it."""
+        return word if word.isascii() and word.isalnum() else "".join(map(self.alphabet.__getitem__, word.encode()))
+
     def words_of(self, text: str) -> Iterator[str]:
         """Words in byte characters, split and normalised by the tokenizer file's rules."""
         if not text or max(text) < PLAIN_BELOW:
             for word in self.words.findall(text.lower()):
-                yield word if word.isascii() and word.isalnum() else "".join(map(self.alphabet.__getitem__, word.encode()))
+                yield self.in_bytes(word)
         else:
             for word, _ in self.rules.pre_tokenizer.pre_tokenize_str(self.rules.normalizer.normalize_str(text)):
                 yield word
@@ -196,34 +195,17 @@ def decode(encoder: BytePairEncoder, ids: Iterable[int], readable: bool = False)
     return "".join([state.feed(number) for number in ids]) + state.finish()
 
 
-def _piece_encoder(encoder: BytePairEncoder) -> PieceCache:
-    """Pieces as their decimal ids and the text these decode to, made word by word."""
-    by_word: dict[str, tuple[bytes, bytes]] = {}
+def _piece_encoder(encoder: BytePairEncoder) -> PieceEncoder:
+    """Words as their decimal ids and the text these decode to, a space behind each token."""
 
     def written(ids: list[int]) -> tuple[bytes, bytes]:
         # The decoder works from the ids alone.
-        return " ".join(map(str, ids)).encode(), decode(encoder, ids).encode()
+        return ("".join([f"{number} " for number in ids]).encode(), f"{decode(encoder, ids)} ".encode()) if ids else (b"", b"")
 
-    def of_word(word: str) -> tuple[bytes, bytes]:
-        found = written(list(encoder.stream_word(word)))
-        if len(word) <= 100:
-            by_word[word] = found
-        return found
+    def of_words(words: list[str]) -> Iterator[tuple[bytes, bytes]]:
+        return (written(list(encoder.stream_word(encoder.in_bytes(word)))) for word in words)
 
-    def of_piece(piece: str) -> tuple[bytes, bytes] | None:
-        if encoder.special_pattern.search(piece):
-            return written(list(encoder.stream(piece)))
-        parts = [found for w in encoder.words_of(piece) if (found := by_word.get(w) or of_word(w))[0]]
-        if len(parts) < 2:
-            return parts[0] if parts else None
-        return b" ".join([ids for ids, _ in parts]), b" ".join([text for _, text in parts])
-
-    def encode(pieces: list[str]) -> list[tuple[bytes, bytes] | None]:
-        if len(by_word) > MAX_CACHED_WORDS:
-            by_word.clear()
-        return [of_piece(piece) for piece in pieces]
-
-    return PieceCache(encode)
+    return PieceEncoder(of_words, lambda text: written(list(encoder.stream(text))), os.path.commonprefix(list(encoder.special)))
 
 
 def encode_and_decode(
@@ -240,21 +222,17 @@ def encode_and_decode(
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = _piece_encoder(worker_object(kept_as, lambda: BytePairEncoder(shared.value)))
+        pieces = _piece_encoder(worker_object(kept_as, lambda: BytePairEncoder(shared.value)))
         for batch in batches:
             counts, id_digests, text_digests = [], [], []
-            for value in batch.column("text"):
+            for _, parts in groupby(pieces.encode(v.as_py() for v in batch.column("text")), itemgetter(0)):
                 ids, text, count = hashlib.sha256(), hashlib.sha256(), 0
-                for part in text_slices(value.as_py()):
-                    cache.learn([part])
-                    found = cache.look_up(part)
-                    if not found:
-                        continue
-                    numbers, words = (b" ".join(column) for column in zip(*found))
-                    glue = b" " if count else b""
-                    ids.update(glue + numbers)
-                    text.update(glue + words)
-                    count += numbers.count(b" ") + 1
+                for _, (numbers, words) in parts:
+                    if numbers:
+                        glue = b" " if count else b""
+                        ids.update(glue + numbers[:-1])
+                        text.update(glue + words[:-1])
+                        count += numbers.count(b" ")
                 counts.append(count)
                 id_digests.append(ids.hexdigest())
                 text_digests.append(text.hexdigest())
@@ -269,8 +247,6 @@ def encode_and_decode(
 
 def read_tokenizer(folder: str | None = None, name: str = "word_bpe_49k.json") -> str:
     """The tokenizer file ``name`` of ``folder``, by default the folder TOKENIZER_DIR names."""
-    import os
-
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as handle:
         return handle.read()
 

@@ -14,6 +14,8 @@ import hashlib
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ..session import new_work_dir
-from .byte_pairs import PLAIN_BELOW, WORD_END, read_tokenizer, word_pattern
+from .byte_pairs import WORD_END, read_tokenizer
 from .common import read_table, worker_object
-from .word_pieces import PieceCache, text_slices
+from .word_pieces import PieceEncoder
 
 BLOCK_TOKENS = 1 << 18
 WORDS_AT_ONCE = 1000
-MAX_CACHED_WORDS = 300_000
-MAX_CACHED_PIECES = 600_000
 BLOCK_SCHEMA = (
     "shard int, block int, block_start bigint, n_tokens bigint, bits int, payload binary, "
     "doc_ids array<{id_type}>, doc_tokens array<bigint>"
@@ -68,46 +68,31 @@ def _library_tokenizer(tokenizer_json: str) -> Tokenizer:
     return tokenizer
 
 
-def _library_pieces(tokenizer: Tokenizer) -> PieceCache:
-    """Pieces encoded by the tokenizers library, which sees each distinct word once.
+def _library_pieces(tokenizer: Tokenizer) -> PieceEncoder:
+    """Words as their ids by the tokenizers library, which sees each distinct word once.
 
-    Pieces differ mostly in punctuation and capitals, so far fewer words than pieces are
-    new. Many words are encoded as one text, since the last token of each is a word end.
-    Pieces with special tokens or characters that may combine are left to the library whole.
+    Many words are encoded as one text, since the last token of each is a word end.
     """
-    pattern = word_pattern()
-    # Every special token starts with this, so most pieces need one short look.
-    special = os.path.commonprefix([t.content for t in tokenizer.get_added_tokens_decoder().values()])
     size = tokenizer.get_vocab_size()
     ends = np.array([(tokenizer.id_to_token(i) or "").endswith(WORD_END) for i in range(size)])
-    by_word: dict[str, bytes] = {}
 
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+    def of_text(text: str) -> tuple[bytes]:
+        # The fast form leaves out character offsets.
+        return (np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes(),)
 
-    def learn_words(words: list[str]) -> None:
-        for begin in range(0, len(words), WORDS_AT_ONCE):
-            some = words[begin : begin + WORDS_AT_ONCE]
-            ids = ids_of(" ".join(some))
-            edges = [0, *(np.flatnonzero(ends[ids]) + 1).tolist()]
+    def of_words(words: list[str]) -> Iterator[tuple[bytes]]:
+        lists = [words[i : i + WORDS_AT_ONCE] for i in range(0, len(words), WORDS_AT_ONCE)]
+        for some in lists:
+            data = of_text(" ".join(some))[0]
+            edges = [0, *(4 * np.flatnonzero(ends[np.frombuffer(data, "<u4")]) + 4).tolist()]
             if len(edges) == len(some) + 1:
-                by_word.update((word, ids[a:b].tobytes()) for word, a, b in zip(some, edges, edges[1:]))
+                yield from ((data[a:b],) for a, b in zip(edges, edges[1:]))
             else:
-                by_word.update((word, ids_of(word).tobytes()) for word in some)
-
-    def encode(pieces: list[str]) -> list[bytes | None]:
-        if len(by_word) > MAX_CACHED_WORDS:
-            by_word.clear()
-        words = [
-            pattern.findall(p.lower()) if (p.isascii() or max(p) < PLAIN_BELOW) and special not in p else None for p in pieces
-        ]
-        learn_words(list({w for found in words if found for w in found if w not in by_word}))
-        return [
-            (ids_of(piece).tobytes() if found is None else b"".join([by_word[w] for w in found])) or None
-            for piece, found in zip(pieces, words)
-        ]
+                yield from map(of_text, some)
 
-    return PieceCache(encode, limit=MAX_CACHED_PIECES)
+    # Every special token starts with this, so most pieces need one short look.
+    special = os.path.commonprefix([t.content for t in tokenizer.get_added_tokens_decoder().values()])
+    return PieceEncoder(of_words, of_text, special)
 
 
 def write_token_blocks(
@@ -137,10 +122,10 @@ def write_token_blocks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        cache = _library_pieces(worker_object(kept_as, lambda: _library_tokenizer(shared.value)))
+        pieces = _library_pieces(worker_object(kept_as, lambda: _library_tokenizer(shared.value)))
         shard = TaskContext.get().partitionId()
         end = np.array([end_id], "<u4").tobytes()
-        block, start, held, ids, lengths, schema = 0, 0, [], [], [], None
+        block, start, waiting, held, ids, lengths, schema = 0, 0, 0, [], [], [], None
 
         def packed() -> pa.RecordBatch:
             tokens = np.frombuffer(b"".join(held), "<u4")
@@ -151,27 +136,19 @@ def write_token_blocks(
             schema = schema or pa.schema(
                 [("shard", pa.int32()), ("block", pa.int32()), ("block_start", pa.int64()), ("n_tokens", pa.int64()), ("bits", pa.int32()), ("payload", pa.binary()), ("doc_ids", pa.list_(batch.schema.field("id").type)), ("doc_tokens", pa.list_(pa.int64()))]
             )
-            texts, keys = batch.column("text"), batch.column("id").to_pylist()
-            for begin in range(0, len(keys), 500):
-                some = texts.slice(begin, 500).to_pylist()
-                short = [t for t in some if len(t) < 1 << 20]
-                cache.learn(short)
-                for key, text in zip(keys[begin:], some):
-                    size = 1
-                    for part in text_slices(text):
-                        if len(text) >= 1 << 20:
-                            cache.learn([part])
-                        tokens = b"".join(cache.look_up(part))
-                        held.append(tokens)
-                        size += len(tokens) // 4
-                    if len(text) >= 1 << 20:
-                        cache.learn(short)  # the cache may have started anew
-                    held.append(end)
-                    ids.append(key)
-                    lengths.append(size)
-                    if sum(lengths) >= block_tokens:
-                        yield packed()
-                        block, start, held, ids, lengths = block + 1, start + sum(lengths), [], [], []
+            keys = batch.column("id").to_pylist()
+            for place, parts in groupby(pieces.encode(v.as_py() for v in batch.column("text")), itemgetter(0)):
+                size = 1
+                for _, (tokens,) in parts:
+                    held.append(tokens)
+                    size += len(tokens) // 4
+                held.append(end)
+                ids.append(keys[place])
+                lengths.append(size)
+                waiting += size
+                if waiting >= block_tokens:
+                    yield packed()
+                    block, start, waiting, held, ids, lengths = block + 1, start + waiting, 0, [], [], []
         if ids:
             yield packed()
 
