@@ -28,6 +28,8 @@ from .word_pieces import PLAIN_BELOW, PieceEncoder, word_pattern
 
 WORD_END = "</w>"
 NEVER = 1 << 60
+# Ids and text of a group take several times its size, so groups are small.
+GROUP_CHARS = 1 << 22
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -205,7 +207,10 @@ def _piece_encoder(encoder: BytePairEncoder) -> PieceEncoder:
     def of_words(words: list[str]) -> Iterator[tuple[bytes, bytes]]:
         return (written(list(encoder.stream_word(encoder.in_bytes(word)))) for word in words)
 
-    return PieceEncoder(of_words, lambda text: written(list(encoder.stream(text))), os.path.commonprefix(list(encoder.special)))
+    def of_text(text: str) -> tuple[bytes, bytes]:
+        return written(list(encoder.stream(text)))
+
+    return PieceEncoder(of_words, of_text, os.path.commonprefix(list(encoder.special)), group_chars=GROUP_CHARS)
 
 
 def encode_and_decode(

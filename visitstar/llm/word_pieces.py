@@ -20,7 +20,8 @@ import regex
 MAX_CACHED_WORDS = 250_000
 # Longer words hardly ever come again.
 CACHED_WORD_CHARS = 100
-# Characters handled at once, and the slices that a huge text is cut into.
+# Characters handled at once, and the slices that a huge text is cut into. Larger groups
+# repeat fewer pieces and take more memory.
 GROUP_CHARS = 1 << 24
 SLICE_CHARS = 1 << 20
 # Below this code point no text composes with its neighbours or lowers by context.
@@ -47,8 +48,10 @@ class PieceEncoder:
         of_text: Callable[[str], tuple[bytes, ...]],
         special: str,
         limit: int = MAX_CACHED_WORDS,
+        group_chars: int = GROUP_CHARS,
     ):
-        self.of_words, self.of_text, self.special, self.limit = of_words, of_text, special, limit
+        self.of_words, self.of_text, self.special = of_words, of_text, special
+        self.limit, self.group_chars = limit, group_chars
         self.find_words = word_pattern().findall
         self.recent: dict[str, tuple[bytes, ...]] = {}
         self.older: dict[str, tuple[bytes, ...]] = {}
@@ -104,7 +107,7 @@ class PieceEncoder:
                 places.append(place)
                 slices.append(part)
                 size += len(part)
-                if size >= GROUP_CHARS:
+                if size >= self.group_chars:
                     yield from zip(places, self._of_slices(slices))
                     places, slices, size = [], [], 0
         if slices:
