@@ -20,7 +20,7 @@ from .common import read_table
 
 DEFAULT_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
-DOCUMENTS_PER_RANGE = 20_000
+DOCUMENTS_PER_RANGE = 5_000
 KEY_BITS = 40
 
 
