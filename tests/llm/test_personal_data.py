@@ -42,6 +42,7 @@ TEXTS = [
     None,
     "",
     "🙂 x@y.zz 🙂 8.8.8.8",
+    "4 1 1 1 1 1 1 1 1 1 1 1 1 1 1 1",
 ]
 
 
