@@ -71,6 +71,22 @@ def test_dense_clusters_larger_than_a_task(spark):
     compare(documents(spark, ODD + clusters(2)), limits=near.NodeLimits(sets=8, shingles=1500))
 
 
+def test_unlike_texts_with_a_common_passage_stay_in_small_groups(spark, monkeypatch):
+    rng = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(160))
+    texts = [f"{passage} " + " ".join(f"n{rng.random()}" for _ in range(40)) for _ in range(120)]
+    texts += [f"{text} end" for text in texts[:5]]
+    sizes, likely_groups = [], near._likely_groups
+
+    def watched(members):
+        sizes.append(max(r["count"] for r in members.groupBy("node").count().collect()))
+        return likely_groups(members)
+
+    monkeypatch.setattr(near, "_likely_groups", watched)
+    compare(documents(spark, texts), limits=near.NodeLimits(sets=12))
+    assert len(sizes) == 2 and max(sizes) <= 24
+
+
 def test_whole_table_matches_brute_force(spark, data_root):
     compare(spark.read.parquet(f"{data_root}/odd/documents.parquet").where("doc_id is not null"))
 

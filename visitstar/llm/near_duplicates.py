@@ -8,8 +8,9 @@ exhaustively, and independent trees repeat this until a pair of the least simila
 missed with a chance below one in a million.
 
 Equal sets are one set from the start. A node that no branching makes small is a dense
-cluster: it is compared in blocks, and whatever did not join the node's main component is
-then compared with every block, so nothing is left out and no task holds the whole node.
+cluster or shares a long passage: it is compared in blocks, and whatever did not join the
+node's main component is then divided into parts, each compared with every block in a group
+of its own. So nothing is left out, and no task holds a whole node whose sets are unlike.
 Links only matter between components, so a comparison ends once a node is one component.
 """
 
@@ -136,6 +137,33 @@ def _sized(members: DataFrame, limits: NodeLimits) -> DataFrame:
     return members.join(counts.select("node", "sets", "shingles", large.alias("large")), "node")
 
 
+def _pieces(limits: NodeLimits) -> Column:
+    """How many pieces of half the limits hold ``sets`` and ``shingles``, so that two fit a task."""
+    return F.ceil(F.greatest(F.col("sets") / limits.sets, F.col("shingles") / limits.shingles) * 2).cast("int")
+
+
+def _outside_with_blocks(placed: DataFrame, limits: NodeLimits) -> DataFrame:
+    """``node`` and ``key`` of groups that compare sets outside a node's main component with all others.
+
+    ``placed`` has the ``block`` and component (``root``) of every set of a node. Each
+    group is one block and one part of the sets outside.
+    """
+    main = placed.groupBy("node", "root").count().groupBy("node").agg(F.max_by("root", "count").alias("main"))
+    outside = placed.join(main, "node").where(F.col("root") != F.col("main"))
+    totals = outside.groupBy("node").agg(F.count(F.lit(1)).alias("sets"), F.sum("size").alias("shingles"))
+    parted = outside.join(totals.select("node", _pieces(limits).alias("parts")), "node").select(
+        "node", "key", F.pmod(F.xxhash64("key", "node"), "parts").alias("part"),
+        F.sequence(F.lit(0), F.col("blocks") - 1).alias("all_blocks"),
+    )
+    pairs = parted.select("node", "part", "all_blocks").distinct().select("node", "part", F.explode("all_blocks").alias("block"))
+    return (
+        placed.select("node", "key", "block").join(pairs, ["node", "block"]).select("node", "key", "block", "part")
+        .union(parted.select("node", "key", F.explode("all_blocks"), "part"))
+        .select(F.xxhash64("node", "block", "part").alias("node"), "key")
+        .distinct()
+    )
+
+
 def _branch(large: DataFrame, sets: DataFrame, depth: int) -> DataFrame:
     """Members of the nodes below ``large`` ones: one further token, or two for a third of them.
 
@@ -318,27 +346,20 @@ def near_duplicates(
     members = small[0].select("node", "key")
     for more in small[1:]:
         members = members.union(more.select("node", "key"))
-    # Dense nodes in blocks of a fraction of the limits, to leave room for what comes back.
-    blocks = F.ceil(F.greatest(F.col("sets") / limits.sets, F.col("shingles") / limits.shingles) * 2).cast("int")
-    dense = large.select("node", "key", blocks.alias("blocks"), F.pmod(F.xxhash64("node", "key"), blocks).cast("int").alias("block"))
-    in_block = F.xxhash64("node", "block").alias("node")
+    dense = large.withColumn("blocks", _pieces(limits)).select(
+        "node", "key", "size", "blocks", F.pmod(F.xxhash64("node", "key"), "blocks").cast("int").alias("block")
+    )
 
     def links_of(groups: DataFrame) -> DataFrame:
         likely = materialize(_likely_groups(groups.join(sets.select("key", "tokens"), "key")))
         needed = materialize(likely.select("key").distinct().join(sets.select("key", "id"), "key"))
         return materialize(_confirmed_links(likely, _contents(docs, id_col, text_col, needed)))
 
-    links = links_of(members.union(dense.select(in_block, "key")))
+    links = links_of(members.union(dense.select(F.xxhash64("node", "block").alias("node"), "key")))
     joined = components(links)
     if not large.isEmpty():
         placed = materialize(dense.join(joined, "key", "left").withColumn("root", F.coalesce("root", "key")))
-        main = placed.groupBy("node", "root").count().groupBy("node").agg(F.max_by("root", "count").alias("main"))
-        outside = placed.join(main, "node").where(F.col("root") != F.col("main")).select(
-            "node", "key", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
-        )
-        again = dense.select("node", "key", "block").union(outside).distinct()
-        touched = outside.select("node", "block").distinct()
-        joined = components(links.union(links_of(again.join(touched, ["node", "block"]).select(in_block, "key"))))
+        joined = components(links.union(links_of(_outside_with_blocks(placed, limits))))
     smallest = joined.join(sets.select("key", "id"), "key").groupBy("root").agg(F.min("id").alias("least"))
     found = joined.join(smallest, "root").select("key", "least")
     own = sets.select("key", F.col("id").alias("set_least")).join(found, "key", "left")
