@@ -21,11 +21,11 @@ def expected(text):
     similar, best = set(), 0.0
     for line in (text or "").split("\n"):
         block = set(words_of(line))
-        for notice, label in license_scan.NOTICES.items():
-            template = set(notice.split())
+        for notice in license_scan.NOTICES:
+            template = set(notice.text.split())
             share = len(block & template) / len(template)
-            if share >= license_scan.CONTAINMENT:
-                similar.add(label)
+            if share >= license_scan.CONTAINMENT and block >= set(notice.needs) and not block & set(notice.bars):
+                similar.add(notice.label)
                 best = max(best, share)
     return (
         len(words), len(places), min(places, default=None), max(places, default=None),
@@ -57,3 +57,23 @@ def test_labels_match_brute_force(spark, data_root):
     compare(documents(spark, TEXTS))
     compare(spark.read.parquet(f"{data_root}/odd/documents.parquet").where("doc_id is not null"))
     assert license_scan.scan_licenses(documents(spark, [])).count() == 0
+
+
+RIGHT_LABELS = {
+    "This work is licensed under the GNU General Public License, version 3.": "gpl-3",
+    "This work is licensed under the GNU General Public License, version 2.": "",
+    "This work is licensed under the GNU Lesser General Public License, version 3.": "lgpl",
+    "Released under the MIT license.": "mit",
+    "Released under the Apache license.": "",
+    "Licensed under the Apache License, Version 2.0": "apache-2",
+    "Licensed under the Mozilla Public License, version 2.0": "mpl-2",
+    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+    "Licensed under CC BY 4.0.": "",
+    "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+    "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "",
+}
+
+
+def test_each_notice_has_its_one_label(spark):
+    got = license_scan.scan_licenses(documents(spark, list(RIGHT_LABELS), ids=list(range(len(RIGHT_LABELS))))).collect()
+    assert [r.labels for r in sorted(got)] == list(RIGHT_LABELS.values())

@@ -1,8 +1,10 @@
 """Find licence notices by exact phrases and by an exact set-similarity join.
 
 Every line of a document is a set of words, and so is every notice template. A line
-matches when it holds a given share of a template's words. Words are ordered by how many
-lines of the whole corpus have them, rarest first; a match must share one of the first
+matches when it holds a given share of a template's words, among them those that tell the
+licence from others, and no word that makes it another licence. Texts without any telling
+word are left out first. Words are ordered by how many
+of the remaining lines have them, rarest first; a match must share one of the first
 few words of the template in that order, so an index of those few words finds every
 candidate. Lines too small to hold enough words, and pairs whose first common word stands
 too late for enough others to follow, are dropped before the sets are compared.
@@ -11,10 +13,10 @@ too late for enough others to follow, are dropped before the sets are compared.
 from __future__ import annotations
 
 import math
-import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.sizing import materialize
@@ -29,18 +31,48 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-# Short notices as authors write them, and the label of each.
-NOTICES = {
-    "released under the mit license": "mit",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "licensed under the gnu lesser general public license": "lgpl",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under a creative commons attribution 4 0 international license": "cc-by",
-    "licensed under the mozilla public license version 2 0": "mpl-2",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-}
+
+@dataclass(frozen=True)
+class Notice:
+    """A short notice as authors write it; ``needs`` are words it cannot do without, the rarest first.
+
+    Any of ``bars`` makes it the notice of another licence.
+    """
+
+    text: str
+    label: str
+    needs: tuple[str, ...]
+    bars: tuple[str, ...] = ()
+
+    @property
+    def words(self) -> list[str]:
+        return sorted(set(self.text.split(" ")))
+
+
+NOTICES = (
+    Notice("released under the mit license", "mit", ("license", "mit")),
+    Notice(
+        "permission is hereby granted free of charge to any person obtaining a copy of this software",
+        "mit", ("hereby", "permission", "granted"),
+    ),
+    Notice("licensed under the apache license version 2 0", "apache-2", ("apache", "2")),
+    Notice(
+        "this work is licensed under the gnu general public license version 3",
+        "gpl-3", ("gnu", "general", "3"), ("lesser", "library", "affero"),
+    ),
+    Notice("licensed under the gnu lesser general public license", "lgpl", ("lesser", "gnu")),
+    Notice("licensed under cc by nc 4 0", "cc-by-nc", ("nc", "cc")),
+    Notice(
+        "licensed under a creative commons attribution 4 0 international license",
+        "cc-by", ("creative", "attribution"),
+        ("noncommercial", "non", "sharealike", "share", "noderivatives", "noderivs", "no"),
+    ),
+    Notice("licensed under the mozilla public license version 2 0", "mpl-2", ("mozilla", "2")),
+    Notice(
+        "redistribution and use in source and binary forms with or without modification are permitted",
+        "bsd", ("redistribution", "binary"),
+    ),
+)
 CONTAINMENT = 0.8
 
 
@@ -59,15 +91,15 @@ def _phrase_places(words: Column, padded: Column, phrase: str) -> Column:
     ).otherwise(F.array().cast("array<int>"))
 
 
-def _scan(docs: DataFrame, id_col: str, text_col: str, phrases: Mapping[str, str], vocabulary: list[str]) -> DataFrame:
-    """One pass over the texts: phrase places, and the template words of every line."""
+def _scan(docs: DataFrame, id_col: str, text_col: str, phrases: Mapping[str, str], telling: Sequence[str]) -> DataFrame:
+    """One pass over the texts: phrase places, and the lines of texts with a ``telling`` word."""
     # Lower-casing other scripts changes neither the division into words nor ASCII words
     # of the phrases, so the fast built-in function serves.
     lowered = docs.select(F.col(id_col).alias("id"), F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     words = lowered.withColumn("words", F.array_remove(F.split("text", BETWEEN_WORDS), "")).withColumn(
         "padded", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     )
-    known = F.array(*map(F.lit, vocabulary))
+    lines = F.transform(F.split("text", "\n"), lambda line: F.array_remove(F.split(line, BETWEEN_WORDS), ""))
     return words.select(
         F.monotonically_increasing_id().alias("row"),
         "id",
@@ -78,52 +110,56 @@ def _scan(docs: DataFrame, id_col: str, text_col: str, phrases: Mapping[str, str
                 for phrase, label in phrases.items()
             ]
         ).alias("found"),
-        F.transform(F.split("text", "\n"), lambda line: F.array_intersect(F.split(line, BETWEEN_WORDS), known)).alias("lines"),
+        F.when(F.arrays_overlap("words", F.array(*map(F.lit, telling))), lines).alias("blocks"),
     )
 
 
-def _matching_notices(scanned: DataFrame, notices: Mapping[str, str], threshold: float) -> DataFrame:
-    """``row``, ``label`` and ``containment`` of every line and template that match."""
+def _matching_notices(scanned: DataFrame, notices: Sequence[Notice], threshold: float) -> DataFrame:
+    """``row``, ``label`` and ``containment`` of every block and template that match."""
     spark = scanned.sparkSession
-    rows = [
-        (number, label, word, len(set(text.split(" "))))
-        for number, (text, label) in enumerate(notices.items())
-        for word in sorted(set(text.split(" ")))
-    ]
-    templates = spark.createDataFrame(rows, "template int, label string, word string, size int")
-    # Line frequency of every template word over the whole corpus; a few hundred rows at most.
-    frequency = scanned.select(F.explode(F.flatten("lines")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("lines"))
-    ranked = (
-        templates.select("word").distinct().join(frequency, "word", "left")
-        .select("word", F.row_number().over(Window.orderBy(F.coalesce("lines", F.lit(0)), "word")).alias("rank"))
-    )
-    ranks = {r.word: r["rank"] for r in ranked.collect()}
+    vocabulary = sorted({word for notice in notices for word in notice.words})
+    known = F.array(*map(F.lit, vocabulary))
+    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "words")).withColumn("known", F.array_intersect("words", known))
+    # Block frequency of every template word; a few hundred rows at most.
+    frequency = {r.word: r["count"] for r in blocks.select(F.explode("known").alias("word")).groupBy("word").count().collect()}
+    ranks = {word: rank for rank, word in enumerate(sorted(vocabulary, key=lambda w: (frequency.get(w, 0), w)))}
     order = F.create_map(*[F.lit(x) for pair in ranks.items() for x in pair])
-    needed = {n: math.ceil(threshold * size - 1e-9) for n, _, _, size in rows}
-    index, sets = [], []
-    for number, (text, label) in enumerate(notices.items()):
-        ordered = sorted(ranks[w] for w in set(text.split(" ")))
-        sets.append((number, label, ordered, needed[number]))
-        index += [(number, rank, place) for place, rank in enumerate(ordered[: len(ordered) - needed[number] + 1])]
+    index, rows = [], []
+    for number, notice in enumerate(notices):
+        ordered = sorted(ranks[w] for w in notice.words)
+        needed = math.ceil(threshold * len(ordered) - 1e-9)
+        rows.append((number, notice.label, notice.words, needed, notice.needs, notice.bars))
+        index += [(number, rank, place) for place, rank in enumerate(ordered[: len(ordered) - needed + 1])]
     prefixes = spark.createDataFrame(index, "template int, rank int, template_place int")
-    templates = spark.createDataFrame(sets, "template int, label string, ranks array<int>, needed int")
+    templates = spark.createDataFrame(
+        rows, "template int, label string, template_words array<string>, needed int, needs array<string>, bars array<string>"
+    )
 
-    lines = scanned.select("row", F.posexplode("lines").alias("line", "words")).where(F.size("words") >= min(needed.values()))
-    by_rank = lines.select("row", "line", F.array_sort(F.transform("words", lambda w: order[w])).alias("line_ranks"))
+    by_rank = blocks.where(F.size("known") >= min(r[3] for r in rows)).select(
+        "row", "block", "words", F.array_sort(F.transform("known", lambda w: order[w])).alias("block_ranks")
+    )
     # Both sides below are parameters, not data, so they are always small enough to broadcast.
     first_common = (
-        by_rank.select("*", F.posexplode("line_ranks").alias("line_place", "rank"))
+        by_rank.select("row", "block", "words", F.size("block_ranks").alias("n_known"), F.posexplode("block_ranks").alias("block_place", "rank"))
         .join(F.broadcast(prefixes), "rank")
-        .groupBy("row", "line", "template")
-        .agg(F.min("line_place").alias("line_place"), F.min("template_place").alias("template_place"), F.first("line_ranks").alias("line_ranks"))
+        .groupBy("row", "block", "template")
+        .agg(
+            F.min("block_place").alias("block_place"), F.min("template_place").alias("template_place"),
+            F.first("n_known").alias("n_known"), F.first("words").alias("words"),
+        )
     )
-    shared = F.size(F.array_intersect("line_ranks", "ranks"))
+
+    def shared(words: Column) -> Column:
+        right = (F.size(F.array_except("needs", words)) == 0) & ~F.arrays_overlap("bars", words)
+        return F.when(right, F.size(F.array_intersect(words, "template_words"))).otherwise(0)
+
+    size = F.size("template_words")
     return (
         first_common.join(F.broadcast(templates), "template")
-        .where(F.size("line_ranks") >= F.col("needed"))
-        .where(F.least(F.size("line_ranks") - F.col("line_place"), F.size("ranks") - F.col("template_place")) >= F.col("needed"))
-        .where(shared >= F.col("needed"))
-        .select("row", "label", (shared / F.size("ranks")).alias("containment"))
+        .where(F.least(F.col("n_known") - F.col("block_place"), size - F.col("template_place")) >= F.col("needed"))
+        .withColumn("shared", shared(F.col("words")))
+        .where(F.col("shared") >= F.col("needed"))
+        .select("row", "label", (F.col("shared") / size).alias("containment"))
     )
 
 
@@ -132,7 +168,7 @@ def scan_licenses(
     id_col: str = "doc_id",
     text_col: str = "text",
     phrases: Mapping[str, str] = PHRASES,
-    notices: Mapping[str, str] = NOTICES,
+    notices: Sequence[Notice] = NOTICES,
     threshold: float = CONTAINMENT,
 ) -> DataFrame:
     """Licence labels for every row of ``docs``; a null or empty text has none.
@@ -142,8 +178,7 @@ def scan_licenses(
     ``base_labels`` (of the phrases), ``labels`` (also those of matching notices) and
     ``score``: 1 with a phrase, else the best containment of a matching notice, else 0.
     """
-    vocabulary = sorted({word for text in notices for word in re.split(" ", text)})
-    scanned = materialize(_scan(docs, id_col, text_col, phrases, vocabulary))
+    scanned = materialize(_scan(docs, id_col, text_col, phrases, sorted({notice.needs[0] for notice in notices})))
     similar = (
         _matching_notices(scanned, notices, threshold)
         .groupBy(F.col("row").alias("match_row"))
