@@ -19,12 +19,13 @@ def expected(text):
         places += found
         base |= {label} if found else set()
     similar, best = set(), 0.0
-    for line in (text or "").split("\n"):
-        block = set(words_of(line))
-        for notice in license_scan.NOTICES:
-            template = set(notice.text.split())
-            share = len(block & template) / len(template)
-            if share >= license_scan.CONTAINMENT and block >= set(notice.needs) and not block & set(notice.bars):
+    for notice in license_scan.NOTICES:
+        template = set(notice.text.split())
+        length = int(len(notice.text.split()) / license_scan.CONTAINMENT + 1e-9)
+        for start in range(max(1, len(words) - length + 1)):
+            run = set(words[start : start + length])
+            share = len(run & template) / len(template)
+            if share >= license_scan.CONTAINMENT and run >= set(notice.needs) and not run & set(notice.bars):
                 similar.add(notice.label)
                 best = max(best, share)
     return (
@@ -71,6 +72,9 @@ RIGHT_LABELS = {
     "Licensed under CC BY 4.0.": "",
     "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
     "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "",
+    "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted": "bsd",
+    "word " * 33 + "Licensed under\nthe GNU Lesser\nGeneral Public License": "lgpl",
+    "Licensed and public: " + "the GNU in general " * 9 + "is under no lesser license": "",
 }
 
 

@@ -1,13 +1,15 @@
 """Find licence notices by exact phrases and by an exact set-similarity join.
 
-Every line of a document is a set of words, and so is every notice template. A line
-matches when it holds a given share of a template's words, among them those that tell the
-licence from others, and no word that makes it another licence. Texts without any telling
-word are left out first. Words are ordered by how many
-of the remaining lines have them, rarest first; a match must share one of the first
-few words of the template in that order, so an index of those few words finds every
-candidate. Lines too small to hold enough words, and pairs whose first common word stands
-too late for enough others to follow, are dropped before the sets are compared.
+A run of words is a set of words, and so is every notice template. A run little longer than
+a template matches when it holds a given share of the template's words, among them those
+that tell the licence from others, and no word that makes it another licence. Line breaks do
+not count. Texts without any telling word are left out first. The others are cut into blocks
+that overlap by more than the longest run, so every run lies whole in a block.
+
+Words are ordered by how many blocks have them, rarest first; a match must share one of the
+first few words of the template in that order, so an index of those few words finds every
+candidate. Blocks with too few template words, and pairs whose first common word stands too
+late for enough others to follow, are dropped before the runs are compared.
 """
 
 from __future__ import annotations
@@ -48,6 +50,10 @@ class Notice:
     def words(self) -> list[str]:
         return sorted(set(self.text.split(" ")))
 
+    def run_length(self, threshold: float) -> int:
+        """Words among which the notice must stand; as many may be added as may be missing."""
+        return math.floor(len(self.text.split(" ")) / threshold + 1e-9)
+
 
 NOTICES = (
     Notice("released under the mit license", "mit", ("license", "mit")),
@@ -91,15 +97,19 @@ def _phrase_places(words: Column, padded: Column, phrase: str) -> Column:
     ).otherwise(F.array().cast("array<int>"))
 
 
-def _scan(docs: DataFrame, id_col: str, text_col: str, phrases: Mapping[str, str], telling: Sequence[str]) -> DataFrame:
-    """One pass over the texts: phrase places, and the lines of texts with a ``telling`` word."""
+def _scan(docs: DataFrame, id_col: str, text_col: str, phrases: Mapping[str, str], telling: Sequence[str], step: int) -> DataFrame:
+    """One pass over the texts: phrase places, and blocks of the words of texts with a ``telling`` word.
+
+    A block starts every ``step`` words and is twice as long.
+    """
     # Lower-casing other scripts changes neither the division into words nor ASCII words
     # of the phrases, so the fast built-in function serves.
     lowered = docs.select(F.col(id_col).alias("id"), F.lower(F.coalesce(F.col(text_col), F.lit(""))).alias("text"))
     words = lowered.withColumn("words", F.array_remove(F.split("text", BETWEEN_WORDS), "")).withColumn(
         "padded", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     )
-    lines = F.transform(F.split("text", "\n"), lambda line: F.array_remove(F.split(line, BETWEEN_WORDS), ""))
+    starts = F.sequence(F.lit(1), F.size("words"), F.lit(step))
+    blocks = F.transform(starts, lambda start: F.slice("words", start, 2 * step))
     return words.select(
         F.monotonically_increasing_id().alias("row"),
         "id",
@@ -110,7 +120,7 @@ def _scan(docs: DataFrame, id_col: str, text_col: str, phrases: Mapping[str, str
                 for phrase, label in phrases.items()
             ]
         ).alias("found"),
-        F.when(F.arrays_overlap("words", F.array(*map(F.lit, telling))), lines).alias("blocks"),
+        F.when(F.arrays_overlap("words", F.array(*map(F.lit, telling))), blocks).alias("blocks"),
     )
 
 
@@ -128,11 +138,12 @@ def _matching_notices(scanned: DataFrame, notices: Sequence[Notice], threshold:
     for number, notice in enumerate(notices):
         ordered = sorted(ranks[w] for w in notice.words)
         needed = math.ceil(threshold * len(ordered) - 1e-9)
-        rows.append((number, notice.label, notice.words, needed, notice.needs, notice.bars))
+        rows.append((number, notice.label, notice.words, needed, notice.needs, notice.bars, notice.run_length(threshold)))
         index += [(number, rank, place) for place, rank in enumerate(ordered[: len(ordered) - needed + 1])]
     prefixes = spark.createDataFrame(index, "template int, rank int, template_place int")
     templates = spark.createDataFrame(
-        rows, "template int, label string, template_words array<string>, needed int, needs array<string>, bars array<string>"
+        rows,
+        "template int, label string, template_words array<string>, needed int, needs array<string>, bars array<string>, run_length int",
     )
 
     by_rank = blocks.where(F.size("known") >= min(r[3] for r in rows)).select(
@@ -153,11 +164,14 @@ def _matching_notices(scanned: DataFrame, notices: Sequence[Notice], threshold:
         right = (F.size(F.array_except("needs", words)) == 0) & ~F.arrays_overlap("bars", words)
         return F.when(right, F.size(F.array_intersect(words, "template_words"))).otherwise(0)
 
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - F.col("run_length") + 1, F.lit(1)))
+    best = F.array_max(F.transform(starts, lambda start: shared(F.slice("words", start, F.col("run_length")))))
     size = F.size("template_words")
     return (
         first_common.join(F.broadcast(templates), "template")
         .where(F.least(F.col("n_known") - F.col("block_place"), size - F.col("template_place")) >= F.col("needed"))
-        .withColumn("shared", shared(F.col("words")))
+        .where(F.size(F.array_intersect("words", "template_words")) >= F.col("needed"))
+        .withColumn("shared", best)
         .where(F.col("shared") >= F.col("needed"))
         .select("row", "label", (F.col("shared") / size).alias("containment"))
     )
@@ -178,7 +192,9 @@ def scan_licenses(
     ``base_labels`` (of the phrases), ``labels`` (also those of matching notices) and
     ``score``: 1 with a phrase, else the best containment of a matching notice, else 0.
     """
-    scanned = materialize(_scan(docs, id_col, text_col, phrases, sorted({notice.needs[0] for notice in notices})))
+    telling = sorted({notice.needs[0] for notice in notices})
+    step = max(notice.run_length(threshold) for notice in notices)
+    scanned = materialize(_scan(docs, id_col, text_col, phrases, telling, step))
     similar = (
         _matching_notices(scanned, notices, threshold)
         .groupBy(F.col("row").alias("match_row"))
