@@ -26,6 +26,21 @@ def test_article_without_its_surroundings(spark):
     assert (got[2].text, got[2].n_chars, got[3].text) == ("", 0, "")
 
 
+def test_elements_around_the_article_are_not_beside_it():
+    def text(source):
+        return [t for place, t in page_text.page_lines(source) if place != page_text.IS_BESIDE]
+
+    story = "<article><p>A long story of the day</p></article>"
+    menu = "<nav>Menu</nav>"
+    assert text(f"<html class='no-menu'><body class='has-sidebar'>{menu}{story}</body></html>") == ["A long story of the day"]
+    assert text(f"<body>{menu}<div class='content no-sidebar'>{story}</div></body>") == ["A long story of the day"]
+    assert text(f"<body><form>{menu}<div class='no-ads'>{story}</div></form></body>") == ["A long story of the day"]
+    assert text(f"<main>Home<div class='no-sidebar'>{story}</div></main>") == ["Home", "A long story of the day"]
+    assert text(f"<body><form>{menu}<div>Words without an article element</div></form></body>") == ["Words without an article element"]
+    beside = "<div class='related'><article>Another</article></div><div id='comments'><article class='comment'>Me too</article></div>"
+    assert text(f"<body>{story}{beside}<aside>{story * 3}</aside><form>Mail</form></body>") == ["A long story of the day"]
+
+
 def test_lines_shared_with_the_nearest_page_go(spark):
     def page(body):
         return f"<body><div>Site name</div><div>{body}</div><div>All about us</div></body>"

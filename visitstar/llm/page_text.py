@@ -4,13 +4,15 @@ Pages of a site repeat their menus, notices and footers. Each page is compared w
 page of its host whose URL path is nearest: their text lines are aligned by a longest
 common subsequence, and lines that both share are boilerplate. What the markup itself
 names as article text is never deleted that way, since neighbours may quote the same
-passage, and what it names as menu, advert, form or comment is never kept.
+passage, and what it names as menu, advert, form or comment is never kept. Names such as
+"has-sidebar" and forms also stand around whole articles; the text they hold tells those.
 """
 
 from __future__ import annotations
 
 import bisect
 import html
+import math
 import re
 import zlib
 from collections.abc import Iterator, Sequence
@@ -32,8 +34,9 @@ INLINE = {
     "a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd",
     "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 }
+PAGE = {"html", "body"}
 ARTICLE = {"article", "main"}
-BESIDE = {"nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "head"}
+BESIDE = {"nav", "header", "footer", "aside", "button", "select", "dialog", "menu", "head"}
 # Words in class, id and role attributes that name parts beside the article.
 BESIDE_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|"
@@ -49,18 +52,56 @@ FREE, IN_ARTICLE, IS_BESIDE = 0, 1, 2
 def page_lines(source: str) -> list[tuple[int, str]]:
     """Text lines of a page in order, each with where it stands: free, article or beside it.
 
-    Unclosed and crossing tags are tolerated: an end tag closes the nearest open element
-    of its name and all inside it, or nothing.
+    A form or an element with a name of ``BESIDE_NAMES`` does not count as beside the article
+    when it holds an article longer than all article text outside such parts, nor does a
+    form with most of the page's text.
+    """
+    wrappers: set[int] = set()
+    while True:
+        lines, hidden = _placed_lines(source, wrappers)
+        if not hidden:
+            return lines
+        article = sum(len(text) for place, text in lines if place == IN_ARTICLE)
+        half = sum(len(text) for _, text in lines) / 2
+        # An article that is itself named, such as a comment, counts only where there is no other.
+        least = {"article": article, "named": 0 if not article else math.inf, "form": half if not article else math.inf}
+        longer = [h for h in hidden if h[1] > least[h[0]]]
+        if not longer:
+            return lines
+        # Of articles with equal text the innermost stands first.
+        _, _, around = max(longer, key=lambda h: (h[0] == "article", h[0] == "named", h[1]))
+        while around:
+            at, around = around
+            wrappers.add(at)
+
+
+def _placed_lines(source: str, wrappers: set[int]) -> tuple[list[tuple[int, str]], list[tuple[str, int, tuple]]]:
+    """Lines of a page, and kind, text length and surroundings of articles and forms beside the article.
+
+    Surroundings are linked from the inside out, each part known by the end of its tag;
+    parts in ``wrappers`` count as plain. Unclosed and crossing tags are tolerated: an end
+    tag closes the nearest open element of its name and all inside it, or nothing.
     """
     lines: list[tuple[int, str]] = []
     parts: list[str] = []
-    open_tags: list[tuple[str, int]] = []
-    place, at = FREE, 0
+    open_tags: list[tuple[str, int, tuple | None]] = []
+    watched: list[tuple[int, str, int, tuple]] = []
+    hidden: list[tuple[str, int, tuple]] = []
+    place, at, length = FREE, 0, 0
+    # Parts that may be wrappers, or None inside one that is beside the article for certain.
+    around: tuple | None = ()
+
+    def close(depth: int) -> None:
+        while watched and watched[-1][0] >= depth:
+            _, kind, begin, outside = watched.pop()
+            hidden.append((kind, length - begin, outside))
 
     def flush() -> None:
+        nonlocal length
         text = SPACE.sub(" ", html.unescape("".join(parts))).strip()
         parts.clear()
         if text:
+            length += len(text)
             lines.append((place, text))
 
     while match := TAG.search(source, at):
@@ -77,28 +118,35 @@ def page_lines(source: str) -> list[tuple[int, str]]:
                 outside = open_tags[depth][1]
                 if outside != place:
                     flush()
-                place = outside
+                place, around = outside, open_tags[depth][2]
+                close(depth)
                 del open_tags[depth:]
         elif name in RAW:
             end = re.compile(rf"</{name}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
         elif name not in VOID and not match[3].endswith("/"):
             named = " ".join(filter(None, (x for found in NAMING.findall(match[3]) for x in found)))
-            inner = place
-            if place != IS_BESIDE:
-                if name in BESIDE or BESIDE_NAMES.search(named):
-                    inner = IS_BESIDE
+            inner, inside, kind = place, around, ""
+            if around is not None:
+                if name in BESIDE:
+                    inner, inside = IS_BESIDE, None
+                elif name not in PAGE and at not in wrappers and (name == "form" or BESIDE_NAMES.search(named)):
+                    inner, inside = IS_BESIDE, (at, around)
+                    kind = "named" if name in ARTICLE else "form" if name == "form" and not around else ""
                 elif name in ARTICLE:
-                    inner = IN_ARTICLE
+                    inner, kind = (IS_BESIDE, "article") if around else (IN_ARTICLE, "")
             if inner != place:
                 flush()
             # Only the innermost open paragraph matters, so unclosed ones do not pile up.
             if name != "p" or not open_tags or open_tags[-1][0] != "p":
-                open_tags.append((name, place))
-            place = inner
+                if kind:
+                    watched.append((len(open_tags), kind, length, inside))
+                open_tags.append((name, place, around))
+            place, around = inner, inside
     parts.append(source[at:])
     flush()
-    return lines
+    close(0)
+    return lines, hidden
 
 
 def shared_lines(own: Sequence[int], other: Sequence[int]) -> list[int]:
