@@ -51,6 +51,18 @@ def test_lines_shared_with_the_nearest_page_go(spark):
     assert got[6].text == "Site name\nalone\nAll about us"
 
 
+def test_copies_lose_the_lines_shared_with_other_pages(spark):
+    def page(body):
+        return f"<body><div>Site name</div>{body}<div>All about us</div></body>"
+
+    rows = [(i, f"https://h.example/a?v={i}", page("<p>copied</p>")) for i in range(5)]
+    rows += [(i, f"https://h.example/{i}", page("<p>copied</p>")) for i in range(5, 8)]
+    rows += [(8, "https://h.example/named", "<body><article>named</article></body>"), (9, "https://h.example/z", page("<p>other</p>"))]
+    rows += [(i, f"https://i.example/{i}", page(f"<article>story {i}</article>")) for i in (10, 11)]
+    got = extracted(spark, rows)
+    assert [got[i].text for i in range(12)] == ["copied"] * 8 + ["named", "other", "story 10", "story 11"]
+
+
 def test_common_subsequence_is_longest():
     rng = random.Random(3)
     for _ in range(200):

@@ -1,7 +1,7 @@
 """Main text of web pages, by structure and by comparison with the nearest page.
 
 Pages of a site repeat their menus, notices and footers. Each page is compared with the
-page of its host whose URL path is nearest: their text lines are aligned by a longest
+other page of its host whose URL path is nearest, copies of a page being one: their text lines are aligned by a longest
 common subsequence, and lines that both share are boilerplate. What the markup itself
 names as article text is never deleted that way, since neighbours may quote the same
 passage, and what it names as menu, advert, form or comment is never kept. Names such as
@@ -11,6 +11,7 @@ passage, and what it names as menu, advert, form or comment is never kept. Names
 from __future__ import annotations
 
 import bisect
+import hashlib
 import html
 import math
 import re
@@ -178,32 +179,34 @@ def _boilerplate(pages: DataFrame, id_col: str) -> DataFrame:
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes = []
+            hashes, contents = [], []
             for value in batch.column("html"):
+                every = page_lines(value.as_py())
+                contents.append(hashlib.blake2b("\n".join(f"{p}{t}" for p, t in every).encode(), digest_size=16).digest())
                 # Article lines are never deleted, so they need no comparison.
-                found = [(p, t) for p, t in page_lines(value.as_py()) if p != IN_ARTICLE]
+                found = [(p, t) for p, t in every if p != IN_ARTICLE]
                 free = any(p == FREE for p, _ in found)
                 hashes.append([zlib.crc32(t.encode()) << 2 | p for p, t in found] if free else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_key"), batch.column("host"), batch.column("path"), pa.array(hashes, pa.list_(pa.int64()))],
-                names=["page_key", "host", "path", "hashes"],
+                [*map(batch.column, ("page_key", "host", "path")), pa.array(contents, pa.binary()), pa.array(hashes, pa.list_(pa.int64()))],
+                names=["page_key", "host", "path", "content", "hashes"],
             )
 
     address = F.regexp_replace("url", r"^[a-zA-Z][a-zA-Z0-9+.-]*://|[?#].*$", "")
     keyed = pages.select(
         "page_key", F.lower(F.substring_index(address, "/", 1)).alias("host"), F.regexp_replace(address, "^[^/]*", "").alias("path"), "html"
     )
-    outlined = keyed.mapInArrow(outline, "page_key bigint, host string, path string, hashes array<bigint>").dropDuplicates(["page_key"])
-    ranked = stable_row_ids(outlined, [F.col("host"), F.col("path"), F.col("page_key")], "place")
+    outlined = materialize(
+        keyed.mapInArrow(outline, "page_key bigint, host string, path string, content binary, hashes array<bigint>").where(F.size("hashes") > 0)
+    )
+    # Copies tell nothing about each other, so all copies on a host stand at the first path.
+    distinct = outlined.groupBy("host", "content").agg(F.min("path").alias("path"), F.first("hashes").alias("hashes"))
+    ranked = stable_row_ids(distinct, [F.col("host"), F.col("path"), F.col("content")], "place")
 
     def neighbour(step: int, name: str) -> DataFrame:
         return ranked.select((F.col("place") + step).alias("place"), F.struct("host", "path", "hashes").alias(name))
 
-    both = (
-        ranked.where(F.size("hashes") > 0)
-        .join(neighbour(1, "before"), "place", "left")
-        .join(neighbour(-1, "after"), "place", "left")
-    )
+    both = ranked.join(neighbour(1, "before"), "place", "left").join(neighbour(-1, "after"), "place", "left")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def common(a: str, b: str) -> int:
@@ -211,19 +214,28 @@ def _boilerplate(pages: DataFrame, id_col: str) -> DataFrame:
             return next((i for i, (s, t) in enumerate(zip(x, y)) if s != t), min(len(x), len(y)))
 
         for batch in batches:
-            keys, lines = [], []
+            hosts, contents, lines = [], [], []
             for row in batch.to_pylist():
-                near = [n for n in (row["before"], row["after"]) if n and n["host"] == row["host"] and n["hashes"] and n["hashes"] != row["hashes"]]
+                near = [n for n in (row["before"], row["after"]) if n and n["host"] == row["host"]]
                 if not near:
                     continue
                 nearest = max(near, key=lambda n: common(n["path"], row["path"]))
                 free = [i for i in shared_lines(row["hashes"], nearest["hashes"]) if row["hashes"][i] & 3 == FREE]
                 if free:
-                    keys.append(row["page_key"])
+                    hosts.append(row["host"])
+                    contents.append(row["content"])
                     lines.append(free)
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(lines, pa.list_(pa.int32()))], names=["page_key", "lines"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hosts, pa.string()), pa.array(contents, pa.binary()), pa.array(lines, pa.list_(pa.int32()))],
+                names=["host", "content", "lines"],
+            )
 
-    return materialize(both.select("page_key", "host", "path", "hashes", "before", "after").mapInArrow(compare, "page_key bigint, lines array<int>"))
+    shared = both.select("host", "path", "content", "hashes", "before", "after").mapInArrow(
+        compare, "host string, content binary, lines array<int>"
+    )
+    return materialize(
+        outlined.select("page_key", "host", "content").dropDuplicates(["page_key"]).join(shared, ["host", "content"]).select("page_key", "lines")
+    )
 
 
 def extract_main_text(
@@ -232,9 +244,8 @@ def extract_main_text(
     """``id_col``, ``url_col``, ``text`` and ``n_chars`` for every row of ``pages``.
 
     Blocks are joined by a line break, white space inside a block is one space. Null or
-    empty html gives an empty text. Pages without a URL share the empty host. Neighbours
-    whose lines are all equal are copies and tell nothing about each other, and so are
-    repeated rows, which get the same text.
+    empty html gives an empty text. Pages without a URL share the empty host. Pages of a host
+    whose lines are all equal are copies, and get the same text.
     """
     source = pages.select(
         F.col(id_col).alias("id"),
