@@ -49,6 +49,15 @@ def test_rules_keep_good_documents(spark, data_root):
     assert sum(r.kept for r in bad) < 0.1 * len(bad)
 
 
+def test_prose_without_spaces_between_words_is_kept(spark):
+    # Made up for the test: one sentence a line, each about another thing.
+    chinese = "\n".join(f"今天早上我们在{x}边看见许多人，他们带着孩子和食物，坐下来谈论天气，直到下午才慢慢走回家。" for x in "山河湖海桥路城村林田井塔门窗船车花草石泉沙雪")
+    thai = "\n".join(f"เมื่อเช้านี้เราเดินไปที่ตลาด{x}และพบเพื่อนเก่าหลายคนกำลังซื้อผลไม้" for x in "กขคงจฉชซญดตถทธนบปผพฟมย")
+    unbroken = "\n".join(f"{x}" * 40 for x in "abcdefghijklmnopqrstuvwxyz")
+    judged = quality_rules.apply_quality_rules(documents(spark, [chinese, thai, unbroken])).collect()
+    assert [(r.base_failed, r.kept) for r in sorted(judged)] == [(False, True), (False, True), (False, False)]
+
+
 def test_rule_order_changes_no_verdict(spark):
     docs = documents(spark, REPEATING + ["WORD! " * 5 + " ".join(f"W{i}!" for i in range(40))])
     rules = quality_rules.default_rules()

@@ -19,6 +19,11 @@ from .common import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[^#*$%&|<>]+"
+# Everything but letters of scripts that put no space between words.
+SPACED = (
+    r"[^\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsBopomofo}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+    r"\p{IsJavanese}\p{IsBalinese}\p{IsTai_Tham}\p{IsNew_Tai_Lue}\p{IsYi}]+"
+)
 WINDOW = 8
 # Rows that cost and selectivity are estimated on. They set the order of the rules only.
 SAMPLE_ROWS = 500
@@ -96,10 +101,12 @@ def base_failure() -> Column:
 def default_rules() -> list[Rule]:
     """Signs of text that no person wrote to be read. Ordinary prose of any language passes."""
     letters = F.col("word_chars")
+    # White space tells the length of words only where most letters belong to scripts that use it.
+    spaced = 2 * F.char_length(F.regexp_replace("text", SPACED, "")) <= letters
     return [
         Rule("symbols", 100 * F.col("n_symbols") > 6 * letters),
         Rule("repeated lines", 100 * F.col("n_dup_lines") > 40 * F.col("n_lines")),
-        Rule("word length", (letters > 25 * F.col("n_words")) | (10 * letters < 15 * F.col("n_words"))),
+        Rule("word length", ((letters > 25 * F.col("n_words")) & spaced) | (10 * letters < 15 * F.col("n_words"))),
         Rule("capitals", 2 * F.char_length(F.regexp_replace("text", r"\P{Lu}+", "")) > letters),
         Rule("digits", 2 * F.char_length(F.regexp_replace("text", r"[^0-9]+", "")) > letters),
         Rule("exclamations", 10 * F.char_length(F.regexp_replace("text", r"[^!]+", "")) > letters),
