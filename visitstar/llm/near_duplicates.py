@@ -5,7 +5,9 @@ two sets agree in one token with a probability equal to their similarity. A tree
 sets that agree in a chosen token into one node and branches nodes that are still large by
 further tokens; the chosen tokens depend on the path alone. Small nodes are compared
 exhaustively, and independent trees repeat this until a pair of the least similarity is
-missed with a chance below one in a million.
+missed with a chance below one in a million if its first nodes are small. Branching can part
+a pair: when all its nodes stay large, one of the least similarity is missed about once in
+14,000 times after one level, 1,100 after two, 260 after three and 100 after four.
 
 Equal sets are one set from the start. A node that no branching makes small is a dense
 cluster or shares a long passage: it is compared in blocks, and whatever did not join the
