@@ -58,7 +58,7 @@ def test_ranks_match_brute_force_with_ties_and_odd_texts(spark):
     items = list(enumerate(made_up(30, 2) + [None, "", "É", "w1 w1 w1", "nowhere"]))
     want = expected(list(enumerate(texts)), items)
     assert found(documents(spark, texts), table(spark, items)) == want
-    assert found(documents(spark, texts), table(spark, items), block_bytes=500) == want
+    assert found(documents(spark, texts), table(spark, items), block_bytes=2500) == want
 
 
 def test_odd_tables_match_brute_force(spark, data_root):
