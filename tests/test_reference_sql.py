@@ -8,6 +8,7 @@ from visitstar.plans import (
     conformed,
     demographics,
     incremental,
+    monthly_fact,
     profiles,
     quality,
     traffic,
@@ -17,6 +18,7 @@ from visitstar.plans import (
 from .compare import assert_same, duckdb_connection
 
 CASES = [
+    (monthly_fact.refresh_star_monthly, monthly_fact.REFRESH_STAR_MONTHLY_SQL),
     (climate.port_month_temperature_gap, climate.PORT_MONTH_TEMPERATURE_GAP_SQL),
     (climate.temperature_gap_bands, climate.TEMPERATURE_GAP_BANDS_SQL),
     (climate.country_climate_normals, climate.COUNTRY_CLIMATE_NORMALS_SQL),

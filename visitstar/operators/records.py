@@ -19,12 +19,12 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def current_records(
     df: DataFrame,
-    key: str = "cicid",
+    key: str | Sequence[str] = "cicid",
     version: str = "landed_at",
     columns: Sequence[str] | None = None,
     through: str | None = None,
 ) -> DataFrame:
-    """Keep one row per ``key``: the latest ``version``, ties broken by content.
+    """Keep one row per ``key`` (one column or several): the latest ``version``, ties broken by content.
 
     Among rows with the greatest ``version``, the row that is greatest when
     compared column by column in ``columns`` order wins (NULL lowest), so
