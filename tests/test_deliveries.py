@@ -7,6 +7,8 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from visitstar import schemas
 from visitstar.plans import deliveries, history
 from visitstar.sources.sas_tables import load_sas_tables
@@ -74,3 +76,14 @@ def test_dates_are_recognised_in_four_forms_and_faults_are_named(spark):
     assert [r.admitted_until for r in got[:3]] == [None, day, None]
     assert [r.open_ended for r in got] == [True] + [False] * 6
     assert got[0].arrival_day == dt.date(1960, 1, 1)
+
+
+def test_a_record_without_arrival_day_is_never_present(spark, sf001, tmp_path):
+    arrivals = spark.read.parquet(f"{sf001}/arrivals.parquet").limit(50)
+    counted = []
+    for name, rows in (("known", arrivals), ("unknown", arrivals.unionByName(
+        arrivals.limit(1).withColumns({"cicid": F.lit(-1.0), "arrdate": F.lit(None).cast("double"), "depdate": F.lit(None).cast("double")})
+    ))):
+        rows.write.parquet(f"{tmp_path}/{name}/arrivals.parquet")
+        counted.append(sorted(map(str, history.visitors_present_per_day(spark, f"{tmp_path}/{name}").collect())))
+    assert counted[0] and counted[0] == counted[1]

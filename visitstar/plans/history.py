@@ -59,9 +59,8 @@ def visitors_present_per_day(
     the work grows with the stays and not with their lengths. Running sums over these
     daily changes, at most one row per state and day, give the numbers present.
     """
-    records = current_records(RawTables(spark, folder).arrivals, through="count").select(
-        clean_text("i94addr").alias("state"), "arrdate", "depdate", F.col("count").alias("visitors")
-    )
+    current = current_records(RawTables(spark, folder).arrivals, through="count").where("arrdate is not null")
+    records = current.select(clean_text("i94addr").alias("state"), "arrdate", "depdate", F.col("count").alias("visitors"))
     day_one, day_end = F.lit(first).cast("date"), F.lit(last).cast("date")
     offset = F.date_diff(day_one, F.lit(SAS_EPOCH).cast("date"))
     length = F.date_diff(day_end, day_one)

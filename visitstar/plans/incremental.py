@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from .. import schemas
 from ..operators import current_records, materialize
 from ..session import new_work_dir
-from ..sources.files import read_stored, sink_sorted_parquet
+from ..sources.files import read_stored, sink_parquet_partitioned, sink_sorted_parquet
 from ..tables import RawTables
 from . import star
 from .build import BUILD_VISITS_FACT_ONE_PER_VISIT_SQL
@@ -213,14 +213,9 @@ def read_fact_for_port(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "fact_by_port")
     temps = materialize(star.temperatures_dim(t.temperature_readings, t.location_codes))
     fact = star.visits_fact(star.stage_visits(t.arrivals), temps, one_row_per_visit=True)
-    (
-        fact.hint("rebalance", "i94_port_of_entry")
-        .write.mode("overwrite")
-        .partitionBy("i94_port_of_entry")
-        .parquet(root)
-    )
+    sink_parquet_partitioned(fact, root, "i94_port_of_entry")
     port = most_frequent_port(t.arrivals)
-    stored = read_stored(spark, root, schemas.VISITS_FACT)
+    stored = read_stored(spark, root, schemas.VISITS_FACT, "i94_port_of_entry")
     return stored.where(F.col("i94_port_of_entry") == F.lit(port)).select(
         "i94rec", "i94_month", "count", "i94_residence_temp_id", "i94_port_temp_id"
     )

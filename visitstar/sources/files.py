@@ -7,7 +7,8 @@ caller asks for it explicitly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -41,19 +42,33 @@ def scan_csv(
     return reader.option("inferSchema", True).csv(path)
 
 
+def partition_text(value: Column) -> Column:
+    """Text as it can name a partition folder, where an empty text and NULL would be the same.
+
+    A "~" goes before an empty text, a "~", and the "__" that starts the folder name of NULL.
+    """
+    return F.when(value.rlike("^(~|__|$)"), F.concat(F.lit("~"), value)).otherwise(value)
+
+
+def from_partition_text(value: Column) -> Column:
+    """The text that ``partition_text`` was given."""
+    return F.regexp_replace(value, "^~", "")
+
+
 def sink_parquet_partitioned(df: DataFrame, path: str, partition_by: str | None) -> None:
     """Overwrite ``path`` with Parquet files partitioned by one column.
 
     The rebalance hint shuffles rows by the partition column first, so each
     partition value is written by few tasks (few files) and adaptive
-    execution splits a value that holds a large share of the rows.
+    execution splits a value that holds a large share of the rows. Text values
+    come back unchanged from ``read_stored`` with the same ``partition_by``.
     """
     if partition_by is None:
         df.write.mode("overwrite").parquet(path)
         return
-    df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(
-        path
-    )
+    if isinstance(df.schema[partition_by].dataType, T.StringType):
+        df = df.withColumn(partition_by, partition_text(F.col(partition_by)))
+    df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
 
 
 def sink_json(df: DataFrame, path: str) -> None:
@@ -78,13 +93,18 @@ def inferred_schema(spark: SparkSession, path: str, infer_timestamp: bool = Fals
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-def read_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_stored(spark: SparkSession, path: str, schema: T.StructType, partition_by: str | None = None) -> DataFrame:
     """Read a stored Parquet table back with its declared schema.
 
     Partition values come back with their declared types (a port '007' stays
-    '007'), and columns come back in schema order.
+    '007'), and columns come back in schema order. ``partition_by`` names the column
+    that ``sink_parquet_partitioned`` made folders of; a filter on it reads only the
+    folders that match.
     """
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    stored = spark.read.schema(schema).parquet(path)
+    if partition_by is not None and isinstance(schema[partition_by].dataType, T.StringType):
+        stored = stored.withColumn(partition_by, from_partition_text(F.col(partition_by)))
+    return stored.select(*schema.fieldNames())
 
 
 def sink_sorted_parquet(
@@ -98,8 +118,6 @@ def sink_sorted_parquet(
     key, so a key holding a large share of the rows is split over several
     files instead of one task.
     """
-    from pyspark.sql import functions as F
-
     keys = [F.col(column).asc_nulls_first()]
     if tiebreak is not None:
         keys.append(F.col(tiebreak).asc_nulls_first())
