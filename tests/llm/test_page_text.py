@@ -41,6 +41,23 @@ def test_elements_around_the_article_are_not_beside_it():
     assert text(f"<body>{story}{beside}<aside>{story * 3}</aside><form>Mail</form></body>") == ["A long story of the day"]
 
 
+# Names that have a word for boilerplate in them, and stand in an article.
+VAGUE = """<header><h1>Title</h1></header><h2 id="related-work">Related work</h2><h2 id="social-impact">Social impact</h2>
+<p class="notice-text">Take note</p><section id="widget"><p>About widgets</p></section><div class="share-price">12.50</div>
+<h2 id="comments">Comments on the text</h2>"""
+VAGUE_LINES = ["Title", "Related work", "Social impact", "Take note", "About widgets", "12.50", "Comments on the text"]
+
+
+def test_vaguely_named_parts_of_an_article_stay_unless_the_nearest_page_has_them(spark):
+    def page(own, shared):
+        return f"<header>Site</header><article>{own}<div class='post-share-links'>{shared}</div></article><div class='ad'>Buy</div>"
+
+    urls = ["http://a.com/x/1", "http://a.com/x/2", "http://b.com/1"]
+    rows = [(0, urls[0], page(VAGUE, "Tell a friend")), (1, urls[1], page("<p>Other", "Tell a friend")), (2, urls[2], page(VAGUE, "Tell a friend"))]
+    lines = {i: r.text.split("\n") for i, r in extracted(spark, rows).items()}
+    assert lines == {0: VAGUE_LINES, 1: ["Other"], 2: [*VAGUE_LINES, "Tell a friend"]}
+
+
 def test_lines_shared_with_the_nearest_page_go(spark):
     def page(body):
         return f"<body><div>Site name</div><div>{body}</div><div>All about us</div></body>"

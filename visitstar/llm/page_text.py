@@ -1,11 +1,14 @@
 """Main text of web pages, by structure and by comparison with the nearest page.
 
 Pages of a site repeat their menus, notices and footers. Each page is compared with the
-other page of its host whose URL path is nearest, copies of a page being one: their text lines are aligned by a longest
-common subsequence, and lines that both share are boilerplate. What the markup itself
-names as article text is never deleted that way, since neighbours may quote the same
-passage, and what it names as menu, advert, form or comment is never kept. Names such as
-"has-sidebar" and forms also stand around whole articles; the text they hold tells those.
+other page of its host whose URL path is nearest, copies of a page being one: their text
+lines are aligned by a longest common subsequence, and lines that both share are
+boilerplate. This decides on all parts that the markup leaves open: those in no article,
+and those in one whose name only has to do with menus, adverts and the like, such as
+"related-work" or "share-links". What is plainly article text is never deleted
+that way, since neighbours may quote the same passage, and what is plainly a menu, advert,
+form or comment is never kept. A part called "sidebar" and a form may also stand around a
+whole article; the text they hold tells those.
 """
 
 from __future__ import annotations
@@ -38,25 +41,38 @@ INLINE = {
 PAGE = {"html", "body"}
 ARTICLE = {"article", "main"}
 BESIDE = {"nav", "header", "footer", "aside", "button", "select", "dialog", "menu", "head"}
-# Words in class, id and role attributes that name parts beside the article.
-BESIDE_NAMES = re.compile(
-    r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|contentinfo|cookies?|disqus|footer|header|"
-    r"masthead|menu|modal|nav\w*|newsletter|notices?|popup|promo\w*|related|respond|share|sharing|sidebar|signup|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])"
-)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# Whole class, id and role names of parts beside the article.
+BESIDE_NAMES = {
+    "ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
+    "consent", "contentinfo", "cookies", "disqus_thread", "footer", "header", "masthead", "menu", "modal", "nav", "navbar",
+    "navigation", "newsletter", "notice", "notices", "popup", "promo", "related", "respond", "share", "sharing", "sidebar",
+    "signup", "social", "sponsored", "subscribe", "toolbar",
+}
+# Longer names with such a word stand for boilerplate ("site-menu") and for article text ("related-work") alike.
+VAGUE_NAMES = re.compile(rf"(?:^|[\s_-])(?:{'|'.join(sorted(BESIDE_NAMES | {'cookie', 'widget', 'widgets'}))})(?=$|[\s_-])")
 NAMING = re.compile(r"(?i)\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))")
 SPACE = re.compile(r"\s+")
 
-FREE, IN_ARTICLE, IS_BESIDE = 0, 1, 2
+FREE, IN_ARTICLE, IS_BESIDE, VAGUE = 0, 1, 2, 3
 
 
 def page_lines(source: str) -> list[tuple[int, str]]:
     """Text lines of a page in order, each with where it stands: free, article or beside it.
 
-    A form or an element with a name of ``BESIDE_NAMES`` does not count as beside the article
+    Vaguely named parts outside the article are beside it, and free on a page without one.
+
+    A form or an element with one of the ``BESIDE_NAMES`` does not count as beside the article
     when it holds an article longer than all article text outside such parts, nor does a
     form with most of the page's text.
     """
+    lines = _unwrapped_lines(source)
+    vague = IS_BESIDE if any(place == IN_ARTICLE for place, _ in lines) else FREE
+    return [(vague if place == VAGUE else place, text) for place, text in lines]
+
+
+def _unwrapped_lines(source: str) -> list[tuple[int, str]]:
+    """Lines of a page, once all wrappers of its article are known."""
     wrappers: set[int] = set()
     while True:
         lines, hidden = _placed_lines(source, wrappers)
@@ -126,16 +142,23 @@ def _placed_lines(source: str, wrappers: set[int]) -> tuple[list[tuple[int, str]
             end = re.compile(rf"</{name}\s*>", re.I).search(source, at)
             at = end.end() if end else len(source)
         elif name not in VOID and not match[3].endswith("/"):
-            named = " ".join(filter(None, (x for found in NAMING.findall(match[3]) for x in found)))
+            named = " ".join(filter(None, (x for found in NAMING.findall(match[3]) for x in found))).lower()
+            certain = BESIDE_NAMES.intersection(named.split()) if name not in HEADINGS else set()
             inner, inside, kind = place, around, ""
             if around is not None:
-                if name in BESIDE:
+                if (name == "header" or "header" in certain) and any(tag in ARTICLE for tag, _, _ in open_tags):
+                    certain = certain - {"header"}  # an article's own header has its title
+                elif name in BESIDE:
                     inner, inside = IS_BESIDE, None
-                elif name not in PAGE and at not in wrappers and (name == "form" or BESIDE_NAMES.search(named)):
+                if inside is None:
+                    pass
+                elif name not in PAGE and at not in wrappers and (name == "form" or certain):
                     inner, inside = IS_BESIDE, (at, around)
                     kind = "named" if name in ARTICLE else "form" if name == "form" and not around else ""
                 elif name in ARTICLE:
                     inner, kind = (IS_BESIDE, "article") if around else (IN_ARTICLE, "")
+                elif name not in PAGE and not around and VAGUE_NAMES.search(named):
+                    inner = FREE if any(tag in ARTICLE for tag, _, _ in open_tags) else VAGUE
             if inner != place:
                 flush()
             # Only the innermost open paragraph matters, so unclosed ones do not pile up.
