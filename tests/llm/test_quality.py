@@ -4,6 +4,8 @@ from collections import Counter
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 from visitstar.llm import quality_model, quality_rules
 
 from .samples import documents
@@ -97,3 +99,15 @@ def test_odd_rows_are_scored(spark):
     model = quality_model.train_quality_model(docs, labels)
     assert quality_model.score_quality(docs, model).count() == 4
     assert quality_model.score_quality(docs.limit(0), model).count() == 0
+
+
+def test_columns_of_any_name_and_repeated_ids_do_not_matter(spark):
+    texts = ["good plain words"] * 20 + ["zz#$ qq"] * 20
+    docs = documents(spark, texts, ids=[i // 2 for i in range(40)])
+    labels = spark.createDataFrame([(i, int(i < 10)) for i in range(20)], "doc_id bigint, quality int")
+    model = quality_model.train_quality_model(docs, labels)
+    clashing = docs.withColumns({c: F.lit("x") for c in ("label", "quality", "id", "metadata", "score", "row", "one")})
+    same = quality_model.train_quality_model(clashing, labels)
+    assert (same.vectors == model.vectors).all()
+    assert quality_model.keep_good_documents(clashing, same, accept_from=0.5).columns == clashing.columns
+    assert {r.score > 0.5 for r in quality_model.score_quality(clashing, same).collect() if r.doc_id < 10} == {True}

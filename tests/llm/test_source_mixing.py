@@ -3,6 +3,8 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from visitstar.llm import source_mixing as mixing
 
 from .samples import documents
@@ -56,3 +58,13 @@ def test_mixed_documents_repeat_whole_rows(spark):
     assert Counter(r.doc_id for r in mixed.collect()) == Counter({k: v for k, v in taken.items() if v})
     assert mixing.mix_sources(docs.limit(0)).count() == 0
     assert mixing.mix_sources(documents(spark, [None, ""])).count() == 2
+
+
+def test_repeated_ids_are_taken_as_planned(spark):
+    texts = [f"{'word ' * (i % 7)}{i}" for i in range(300)] + ["same text"] * 200
+    docs = documents(spark, texts, sources=["a" if i % 3 else "b" for i in range(500)], ids=[7] * 400 + list(range(100)))
+    docs = docs.withColumns({"size": F.lit("x"), "copies": F.lit(1), "id": F.lit(2), "key": F.lit(3)})
+    planned = mixing.mix_sources(docs).agg(F.sum("taken"), F.sum("copies")).first()
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert tuple(mixed.agg(F.sum(mixing.word_count(F.col("text"))), F.count(F.lit(1))).first()) == tuple(planned)

@@ -52,7 +52,10 @@ def test_windows_of_a_long_word_give_the_same_ids(encoder, library):
     rng = random.Random(5)
     for _ in range(5):
         word = "".join(rng.choice(["th", "in", "e", "an", "ing", "s", "q"]) for _ in range(2000))
-        assert list(encoder.stream_word(word)) == library.encode(word, add_special_tokens=False).ids
+        ids = library.encode(word, add_special_tokens=False).ids
+        assert list(encoder.stream_word(word)) == list(encoder.stream_word(word, window=1)) == ids
+    word = word * 5
+    assert list(encoder.stream_word(word)) == library.encode(word, add_special_tokens=False).ids
 
 
 def test_readable_text_comes_back(encoder):

@@ -15,6 +15,7 @@ import hashlib
 import json
 import os
 from collections.abc import Iterable, Iterator
+from heapq import heapify, heappop, heappush
 from itertools import groupby
 from operator import itemgetter
 
@@ -71,6 +72,12 @@ def sufficient_lookahead(merges: list[tuple[str, str]]) -> int:
     return 1 + max((max(reach.get(t, 0) for t in edge(token)) for token in [*parts, *reach]), default=0)
 
 
+# From this length on a heap finds the next merge faster than a scan.
+SHORT_WORD = 50
+# Characters of a long word whose tokens are settled at once, besides the lookahead.
+WINDOW_CHARS = 4096
+
+
 class BytePairEncoder:
     """Encodes text with the vocabulary, merges and text rules of a tokenizer file."""
 
@@ -97,6 +104,8 @@ class BytePairEncoder:
 
     def merged(self, symbols: list[str]) -> list[str]:
         """Apply all merges to ``symbols``, lowest rank first and leftmost among equals."""
+        if len(symbols) > SHORT_WORD:
+            return self._merged_long(symbols)
         rank_of = self.ranks.get
         found = [rank_of(pair, NEVER) for pair in zip(symbols, symbols[1:])]
         while found:
@@ -112,9 +121,33 @@ class BytePairEncoder:
                 found[i] = rank_of((symbols[i], symbols[i + 1]), NEVER)
         return symbols
 
+    def _merged_long(self, symbols: list[str]) -> list[str]:
+        """``merged`` with a heap of the possible merges, for words that are long to scan."""
+        rank_of = self.ranks.get
+        after = list(range(1, len(symbols) + 1))
+        before = list(range(-1, len(symbols) - 1))
+        waiting = [(rank, i, a, b) for i, (a, b) in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of((a, b))) is not None]
+        heapify(waiting)
+        while waiting:
+            _, i, left, right = heappop(waiting)
+            j = after[i]
+            # An earlier merge may have changed either side.
+            if symbols[i] != left or j == len(symbols) or symbols[j] != right:
+                continue
+            symbols[i], symbols[j] = left + right, ""
+            after[i] = after[j]
+            if after[i] < len(symbols):
+                before[after[i]] = i
+            for at in (before[i], i):
+                if at >= 0 and after[at] < len(symbols):
+                    a, b = symbols[at], symbols[after[at]]
+                    if (rank := rank_of((a, b))) is not None:
+                        heappush(waiting, (rank, at, a, b))
+        return [s for s in symbols if s]
+
     def stream_word(self, word: str, window: int = 0) -> Iterator[int]:
         """Ids of one word in byte characters, emitted as soon as they are final."""
-        window = max(window, self.lookahead + self.longest + 1)
+        window = max(window or self.lookahead + WINDOW_CHARS, self.lookahead + self.longest + 1)
         begin = 0
         while len(word) - begin > window:
             end = 0

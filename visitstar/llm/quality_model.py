@@ -140,18 +140,18 @@ def train_quality_model(
 ) -> FactorisationMachine:
     """Fit the model on ``labels`` (id and 0/1 label), at most ``max_documents`` of them.
 
-    Rows without id or label are left out; of repeated ids the larger label counts.
+    Rows without id or label are left out; of repeated ids the larger label and one text count.
     Without any label the model gives every document the score 0.5.
     """
     chosen = (
         labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
         .groupBy(F.col(id_col).alias("__id"))
-        .agg(F.max(label_col).cast("int").alias("label"))
+        .agg(F.max(label_col).cast("int").alias("__label"))
         .orderBy(F.xxhash64("__id"), "__id")
         .limit(max_documents)
     )
-    rows = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("__id"))
-    source = _source(rows, text_col, metadata or {}, F.col("__id").alias("id"), F.col("label"))
+    rows = _source(docs, text_col, metadata or {}, F.col(id_col).alias("id")).join(F.broadcast(chosen), F.col("id") == F.col("__id"))
+    source = rows.groupBy("id", F.col("__label").alias("label")).agg(F.min(F.struct("text", "metadata")).alias("one")).select("id", "label", "one.*")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = _byte_classes()

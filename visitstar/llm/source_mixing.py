@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from ..operators.ids import stable_row_ids
 from ..operators.sizing import broadcast_checked, materialize
+from ..session import new_work_dir
 from .common import read_table
 
 DEFAULT_WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
 DOCUMENTS_PER_RANGE = 5_000
 KEY_BITS = 40
+ROW = "__mixed_row"
 
 
 def word_count(text: Column) -> Column:
@@ -69,6 +71,7 @@ def mix_sources(
     source_col: str = "source",
     weights: Sequence[int] = DEFAULT_WEIGHTS,
     seed: int = 17,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """How often the mix takes each document: one row per row of ``docs``.
 
@@ -77,7 +80,8 @@ def mix_sources(
     whole; the last one of a source is taken when that brings the source nearer its
     target. Rows that repeat id and text stand next to each other in the order and are
     taken one by one. Documents without words add nothing and are taken once when their
-    source has a target of zero, else as their place in the order says.
+    source has a target of zero, else as their place in the order says. Columns in
+    ``carry`` are returned with their rows, under names of their own.
     """
     sized = materialize(
         docs.select(
@@ -85,6 +89,7 @@ def mix_sources(
             F.col(source_col).alias("source"),
             word_count(F.col(text_col)).alias("size"),
             F.expr(f"shiftrightunsigned(xxhash64({seed}, `{id_col}`, length(`{text_col}`)), {64 - KEY_BITS})").alias("key"),
+            *carry,
         )
     )
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
@@ -94,7 +99,7 @@ def mix_sources(
         sized.alias("d")
         .join(broadcast_checked(targets.alias("t"), what="sources"), F.col("d.source").eqNullSafe(F.col("t.source")))
         .select(
-            "id", "d.source", "size", "key", "source_size", "target",
+            "id", "d.source", "size", "key", "source_size", "target", *carry,
             F.floor(F.col("key") * ranges / F.lit(2.0**KEY_BITS)).alias("key_range"),
         )
     )
@@ -118,18 +123,22 @@ def mix_sources(
     middle = F.col("offset") + F.col("end") - F.col("size") / 2
     copies = (rounds + F.when(middle < rest, 1).otherwise(0)).cast("int")
     return ended.select(
-        F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+        F.col("id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"), *carry
     )
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[int] = DEFAULT_WEIGHTS) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as the mix takes it."""
-    plan = mix_sources(docs, weights=weights).groupBy(F.col("doc_id").alias("__id")).agg(F.max("copies").alias("__copies"))
-    picked = materialize(plan.where("__copies > 0"))
+    # Ids may repeat, so the rows are numbered, and stored once for the numbers to stay.
+    path = new_work_dir(docs.sparkSession, "source-mixing")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    numbered = docs.sparkSession.read.parquet(path)
+    plan = mix_sources(numbered, weights=weights, carry=[ROW]).where("copies > 0")
+    picked = materialize(plan.select(F.col(ROW).alias("__taken"), F.col("copies").alias("__copies")))
     return (
-        docs.join(broadcast_checked(picked, what="documents taken"), F.col("doc_id").eqNullSafe(F.col("__id")))
+        numbered.join(broadcast_checked(picked, what="documents taken"), F.col(ROW) == F.col("__taken"))
         .withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__copies"))))
-        .select(*[docs[c] for c in docs.columns])
+        .select(*docs.columns)
     )
 
 
