@@ -78,7 +78,7 @@ def test_sorted_sink_keeps_key_order_across_files_and_splits_a_hot_key(spark, tm
     rest = [(f"P{i % 7}", float(1000 + i)) for i in range(300)] + [(None, 5000.0)]
     df = spark.createDataFrame(hot + rest, "port string, id double")
     out = str(tmp_path / "sorted")
-    sink_sorted_parquet(df, out, "port", 6, tiebreak="id")
+    sink_sorted_parquet(df, out, "port", tiebreak="id", file_bytes=3000)
     runs = []
     for f in sorted(glob.glob(out + "/part-*.parquet")):
         ports = pq.read_table(f).column("port").to_pylist()
@@ -87,3 +87,20 @@ def test_sorted_sink_keeps_key_order_across_files_and_splits_a_hot_key(spark, tm
     flat = [p for run in runs for p in run]
     assert flat == sorted(flat, key=lambda p: (p is not None, p or ""))
     assert sum(1 for run in runs if "HOT" in run) >= 2
+
+
+def test_sorted_files_come_near_the_wanted_size_whatever_the_session_sets(spark, tmp_path):
+    import os
+
+    from visitstar.sources.files import sink_sorted_parquet
+
+    df = spark.range(200_000).select(F.hash("id").alias("key"), F.xxhash64("id").alias("value"))
+    sizes = []
+    for partitions in ("3", "20"):
+        out, kept = str(tmp_path / partitions), spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        sink_sorted_parquet(df, out, "key", file_bytes=400_000)
+        spark.conf.set("spark.sql.shuffle.partitions", kept)
+        sizes.append([os.path.getsize(f"{out}/{f}") for f in os.listdir(out) if f.endswith(".parquet")])
+    assert len(sizes[0]) == len(sizes[1]) > 3
+    assert all(200_000 < size < 800_000 for found in sizes for size in found)

@@ -7,6 +7,7 @@ from .relational import (
     filter_exclude_values,
     filter_not_equals,
     filter_not_null,
+    left_join_row_count,
     lookup,
     preview_rows,
     project_columns,
@@ -28,6 +29,7 @@ __all__ = [
     "filter_exclude_values",
     "filter_not_equals",
     "filter_not_null",
+    "left_join_row_count",
     "lookup",
     "materialize",
     "preview_rows",

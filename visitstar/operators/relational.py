@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,6 +88,23 @@ def row_count(df: DataFrame, name: str | None = None) -> DataFrame:
     return counted.select(F.lit(name).alias("name"), "rows")
 
 
+def left_join_row_count(left: DataFrame, joins: Sequence[tuple[DataFrame, Sequence[tuple[Column | str, str]]]]) -> DataFrame:
+    """How many rows ``left`` has after ``lookup`` with each of ``joins``, as a row ``rows``.
+
+    Each join is a right side and its pairs of left column or expression and right column.
+    Only how often each key occurs is counted and joined, so the joined rows, which may
+    be many times those of either side, are never made.
+    """
+    keys = [[F.col(c) if isinstance(c, str) else c for c, _ in on] for _, on in joins]
+    named = [c.alias(f"k{i}_{j}") for i, own in enumerate(keys) for j, c in enumerate(own)]
+    counted = left.groupBy(*named).agg(F.count(F.lit(1)).alias("rows"))
+    for i, (right, on) in enumerate(joins):
+        matches = right.groupBy(*[F.col(r).alias(f"r{i}_{j}") for j, (_, r) in enumerate(on)]).agg(F.count(F.lit(1)).alias(f"matches{i}"))
+        same = reduce(and_, [F.col(f"k{i}_{j}") == F.col(f"r{i}_{j}") for j in range(len(on))])
+        counted = counted.join(matches, same, "left").withColumn("rows", F.col("rows") * F.coalesce(f"matches{i}", F.lit(1)))
+    return counted.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"))
+
+
 def preview_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
     """A repeatable first ``n`` rows: the smallest by ``order_by`` (NULLs first).
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import posixpath
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,38 +60,36 @@ def arrivals_with_dates(arrivals: DataFrame) -> DataFrame:
     added, until = (F.nullif(clean_text(c), F.lit("")) for c in ("dtadfile", "dtaddto"))
     open_ended = F.coalesce(until == "D/S", F.lit(False))
     until = F.when(~open_ended, until)
-    dates = {
-        "arrdate": ("arrival_day", F.col("arrdate"), day_number_date(F.col("arrdate"))),
-        "depdate": ("departure_day", F.col("depdate"), day_number_date(F.col("depdate"))),
-        "dtadfile": ("added_day", added, text_date(added)),
-        "dtaddto": ("admitted_until", until, text_date(until)),
-    }
-    fault = reduce(
-        lambda rest, c: F.when(dates[c][1].isNotNull() & dates[c][2].isNull(), F.lit(c)).otherwise(rest),
-        reversed(dates),
-        F.lit(None).cast("string"),
-    )
-    return arrivals.select(
+    # Each date is read once, in a step of its own that later uses only refer to.
+    dated = arrivals.select(
         "cicid",
         "landed_at",
-        *[date.alias(name) for name, _, date in dates.values()],
+        day_number_date(F.col("arrdate")).alias("arrival_day"),
+        day_number_date(F.col("depdate")).alias("departure_day"),
+        text_date(added).alias("added_day"),
+        text_date(until).alias("admitted_until"),
         open_ended.alias("open_ended"),
-        fault.alias("rejected_for"),
+        F.array(
+            *[F.when(given.isNotNull(), name) for name, given in
+              (("arrdate", F.col("arrdate")), ("depdate", F.col("depdate")), ("dtadfile", added), ("dtaddto", until))]
+        ).alias("given"),
     )
+    days = ("arrival_day", "departure_day", "added_day", "admitted_until")
+    fault = F.coalesce(*[F.when(F.col(day).isNull(), F.col("given")[i]) for i, day in enumerate(days)])
+    return dated.select("cicid", "landed_at", *days, "open_ended", fault.alias("rejected_for"))
 
 
 def load_arrival_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Arrivals with recognised dates; rows with an unreadable one are stored apart.
 
-    Readable rows are loaded into one table and the others into a quarantine that names
-    the column at fault. Returns the rows of both.
+    One write puts readable rows and the others, with the column at fault, in folders of
+    their own. Returns the rows of both.
     """
     dated = arrivals_with_dates(RawTables(spark, folder).arrivals)
     root = new_work_dir(spark, "arrival_dates")
-    loaded, quarantine = posixpath.join(root, "loaded"), posixpath.join(root, "quarantine")
-    dated.where(F.col("rejected_for").isNull()).write.parquet(loaded)
-    dated.where(F.col("rejected_for").isNotNull()).write.parquet(quarantine)
-    return spark.read.schema(dated.schema).parquet(loaded, quarantine)
+    outcome = F.when(F.col("rejected_for").isNull(), "loaded").otherwise("quarantine")
+    dated.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(root)
+    return spark.read.schema(dated.schema).parquet(root).select(*dated.columns)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -227,8 +227,7 @@ def write_sorted_fact(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "sorted_fact")
     temps = materialize(star.temperatures_dim(t.temperature_readings, t.location_codes))
     fact = star.visits_fact(star.stage_visits(t.arrivals), temps, one_row_per_visit=True)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sink_sorted_parquet(fact, root, "i94_port_of_entry", partitions, tiebreak="i94rec")
+    sink_sorted_parquet(fact, root, "i94_port_of_entry", tiebreak="i94rec")
     return read_stored(spark, root, schemas.VISITS_FACT).select(
         "i94rec", "i94_port_of_entry", "i94_month", "count", "i94_residence_temp_id", "i94_port_temp_id"
     )

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions import arrival_day, clean_text, code_text
-from ..operators import broadcast_checked, distinct_rows
+from ..operators import broadcast_checked, distinct_rows, row_count
 from ..operators import preview_rows as top_rows
 from ..session import new_work_dir
 from ..tables import RawTables
@@ -244,7 +244,8 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of the raw inputs and of every derived star relation."""
     t = RawTables(spark, folder)
     countries, ports = star.split_locations(t.location_codes)
-    temps = star.temperatures_dim(t.temperature_readings, t.location_codes)
+    # Rows are counted without the ids that a stored dimension has.
+    temps = star.temperature_rows(t.temperature_readings, t.location_codes)
     relations = {name: getattr(t, name) for name in PROFILED_TABLES}
     relations.update(
         {
@@ -254,14 +255,12 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
             "build_ethnicity_dim": star.ethnicity_dim(t.city_demographics, t.location_codes),
             "build_state_demographics_dim": star.state_demographics_dim(t.city_demographics, t.location_codes),
             "build_airports_dim": star.airports_dim(t.airport_codes, t.location_codes),
-            "build_visits_fact": star.visits_fact(star.stage_visits(t.arrivals), temps),
         }
     )
+    fact = star.visits_fact_row_count(star.stage_visits(t.arrivals), temps)
     return _union(
-        [
-            df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
-            for name, df in relations.items()
-        ]
+        [row_count(df, name) for name, df in relations.items()]
+        + [fact.select(F.lit("build_visits_fact").alias("name"), "rows")]
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from .. import schemas
 from ..functions import clean_text, code_text, region_to_state
-from ..operators import broadcast_checked, lookup, split_by_predicate, stable_row_ids
+from ..operators import broadcast_checked, left_join_row_count, lookup, split_by_predicate, stable_row_ids
 
 UNITED_STATES = "United States"
 
@@ -273,6 +273,19 @@ def one_row_per_key(dim: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+def visits_fact_row_count(staged: DataFrame, temperatures: DataFrame) -> DataFrame:
+    """The number of rows of ``visits_fact``, whose ids ``temperatures`` need not have."""
+    residence = temperatures.where(F.col("i94_country_code").isNotNull())
+    port = temperatures.where(F.col("i94_state_code").isNotNull())
+    return left_join_row_count(
+        staged,
+        [
+            (residence, [(code_text("i94_residence"), "i94_country_code"), ("i94_month", "temp_month")]),
+            (port, [("i94_port_of_entry", "i94_state_code"), ("i94_month", "temp_month")]),
+        ],
+    )
+
+
 def averages_by_key(rows: DataFrame, key: list[str]) -> DataFrame:
     """One temperature row per key from id-less rows: highest stat_count, then smallest natural key.
 

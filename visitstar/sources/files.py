@@ -11,6 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import new_work_dir
+
+SORTED_FILE_BYTES = 128 << 20
+
 
 def scan_json(
     spark: SparkSession, path: str, schema: T.StructType | None = None, **options
@@ -107,8 +111,14 @@ def read_stored(spark: SparkSession, path: str, schema: T.StructType, partition_
     return stored.select(*schema.fieldNames())
 
 
+def stored_bytes(spark: SparkSession, path: str) -> int:
+    """Size of the Parquet files in ``path`` that hold rows."""
+    files = spark.read.parquet(path).select("_metadata.file_path", "_metadata.file_size").distinct()
+    return files.agg(F.sum("file_size")).first()[0] or 0
+
+
 def sink_sorted_parquet(
-    df: DataFrame, path: str, column: str, partitions: int, tiebreak: str | None = None
+    df: DataFrame, path: str, column: str, tiebreak: str | None = None, file_bytes: int = SORTED_FILE_BYTES
 ) -> None:
     """Overwrite ``path`` with Parquet range-partitioned and sorted by ``column``.
 
@@ -116,13 +126,18 @@ def sink_sorted_parquet(
     a contiguous run of files and Parquet min/max statistics let a filter on
     the column skip every other file. A ``tiebreak`` column extends the range
     key, so a key holding a large share of the rows is split over several
-    files instead of one task.
+    files instead of one task. The rows are stored once before, which tells their
+    size: files come near ``file_bytes`` whatever the session's settings are.
     """
-    keys = [F.col(column).asc_nulls_first()]
-    if tiebreak is not None:
-        keys.append(F.col(tiebreak).asc_nulls_first())
+    spark = df.sparkSession
+    unsorted = new_work_dir(spark, "unsorted")
+    df.write.parquet(unsorted)
+    files = max(1, round(stored_bytes(spark, unsorted) / file_bytes))
+    keys = [F.col(c).asc_nulls_first() for c in (column, tiebreak) if c is not None]
     (
-        df.repartitionByRange(partitions, *keys)
+        spark.read.schema(df.schema)
+        .parquet(unsorted)
+        .repartitionByRange(files, *keys)
         .sortWithinPartitions(*keys)
         .write.mode("overwrite")
         .parquet(path)
