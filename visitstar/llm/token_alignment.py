@@ -19,6 +19,7 @@ import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -36,7 +37,7 @@ BREAK = re.compile(r"(?<=\S) (?=\S)")
 RANGE_BYTES = 1 << 16
 FRAGMENTS_AT_ONCE = 8
 # Some 50 bytes of memory for each; then the cache starts anew.
-MAX_CACHED_CHARS = 2_000_000
+MAX_CACHED_CHARS = 5_000_000
 TOKENS = "n_a bigint, n_b bigint, n_groups bigint, pairs array<bigint>, pair_links array<int>, groups_sha256 string"
 
 
@@ -142,6 +143,9 @@ class Aligner:
         self.b_bytes = [
             bytes([int(p[3:-1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)
         ]
+        self.a_sizes = np.zeros(max(self.a_bytes) + 1, np.int64)
+        self.a_sizes[list(self.a_bytes)] = list(map(len, self.a_bytes.values()))
+        self.b_sizes = np.array(list(map(len, self.b_bytes)))
         self.known: dict[str, tuple] = {}
         self.cached_chars = 0
 
@@ -168,6 +172,7 @@ class Aligner:
         for (i, at), (_, a, b, right) in zip(edges.items(), self._tokens([stretches[i] for i in edges])):
             parts.append(fragment(a, b, begin - at, end - at) if right else Fragment(valid=False))
         if len(stretches) > 2:
+            self.learn(set(stretches[1:-1]))
             groups, pairs, n_a, n_b = self.of_whole(stretches[1:-1])
             parts.insert(1, Fragment(True, groups=(groups,), pairs=pairs, n_a=n_a, n_b=n_b, valid=n_b > 0))
         return composed(parts)
@@ -178,16 +183,51 @@ class Aligner:
             self.known, self.cached_chars = {}, 0
         new = list(stretches.difference(self.known))
         self.cached_chars += sum(map(len, new))
-        for text, (size, a, b, right) in zip(new, self._tokens(new)):
-            whole = START + fragment(a, b, 0, size) if right else None
-            self.known[text] = (";".join(whole.groups), whole.pairs, whole.n_a, whole.n_b) if whole else ("", b"", 0, -1)
+        self.known.update(zip(new, self._whole(new)))
+
+    def _whole(self, stretches: list[str]) -> list[tuple[str, bytes, int, int]]:
+        """Groups, links and token counts of each stretch, of all stretches at once."""
+        data = [f" {s}".encode() for s in stretches]
+        of_a = [e.ids for e in self.a.encode_batch_fast([f" {s}" for s in stretches], add_special_tokens=False)]
+        of_b = self.b.encode(stretches, num_threads=1)
+        right = [
+            b"".join([self.a_bytes[i] for i in a]) == d == b"".join([self.b_bytes[i] for i in b])
+            for a, b, d in zip(of_a, of_b, data)
+        ]
+        if not all(right):
+            found = iter(self._whole([s for s, r in zip(stretches, right) if r]))
+            return [next(found) if r else ("", b"", 0, -1) for r in right]
+        if not stretches:
+            return []
+        # The stretches stand one behind the other, and both tokenizers end at the end of each.
+        a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (of_a, of_b))
+        ends_a, ends_b = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        closing = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        until_a, until_b = np.searchsorted(ends_a, closing) + 1, np.searchsorted(ends_b, closing) + 1
+        pairs = (a[until_a - 1] << 32 | b[until_b - 1]).tobytes()
+        # Tokens as they are written: those of a group's first tokenizer, then those of its second.
+        before_b = np.concatenate([[0], until_b[:-1]])
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.repeat(before_b, np.diff(until_a, prepend=0))] = a
+        written[np.arange(len(b)) + np.repeat(until_a, np.diff(until_b, prepend=0))] = b
+        behind = np.full(len(written), ",", object)
+        behind[until_a + before_b - 1] = "|"
+        behind[until_a + until_b - 1] = ";"
+        tokens = list(map(str.__add__, map(str, written.tolist()), behind.tolist()))
+        groups = np.searchsorted(closing, np.cumsum(list(map(len, data)))) + 1
+        places = np.concatenate([[0], (until_a + until_b)[groups - 1]]).tolist()
+        found, first = [], 0
+        for i, last in enumerate(groups.tolist()):
+            text = "".join(tokens[places[i] : places[i + 1]])[:-1]
+            found.append((text, pairs[8 * first : 8 * last], len(of_a[i]), len(of_b[i])))
+            first = last
+        return found
 
     def of_whole(self, stretches: list[str]) -> tuple[str, bytes, int, int]:
-        """Groups, links and token counts of neighbouring stretches; no tokens if one's do not give its bytes.
+        """Groups, links and token counts of neighbouring known stretches; no tokens if one's do not give its bytes.
 
         Every stretch starts and ends where both tokenizers do, so its groups stay as they are.
         """
-        self.learn(set(stretches))
         groups, pairs, n_a, n_b = zip(*map(self.known.__getitem__, stretches))
         return (";".join(groups), b"".join(pairs), sum(n_a), sum(n_b)) if min(n_b) > 0 else ("", b"", 0, 0)
 
