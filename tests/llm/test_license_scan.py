@@ -71,7 +71,16 @@ RIGHT_LABELS = {
     "Licensed under CC BY-NC 4.0.": "cc-by-nc",
     "Licensed under CC BY 4.0.": "",
     "Licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
-    "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "",
+    "Licensed under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa",
+    "Text by us, CC BY-SA 4.0": "cc-by-sa",
+    "SPDX-License-Identifier: MIT": "mit",
+    "// SPDX-License-Identifier: GPL-3.0-or-later": "gpl-3",
+    "GNU Affero General Public License version 3": "agpl-3",
+    "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public "
+    "License as published by\n# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.": "gpl-3",
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+    "provided that": "isc",
+    "Everyone is free to use this program, and you can share or modify it at your option": "",
     "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted": "bsd",
     "word " * 33 + "Licensed under\nthe GNU Lesser\nGeneral Public License": "lgpl",
     "Licensed and public: " + "the GNU in general " * 9 + "is under no lesser license": "",

@@ -74,6 +74,25 @@ NOTICES = (
         ("noncommercial", "non", "sharealike", "share", "noderivatives", "noderivs", "no"),
     ),
     Notice("licensed under the mozilla public license version 2 0", "mpl-2", ("mozilla", "2")),
+    Notice(
+        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
+        "public license as published by the free software foundation either version 3 of the license or at your option "
+        "any later version",
+        "gpl-3", ("redistribute", "gnu", "3"), ("lesser", "library", "affero"),
+    ),
+    Notice("gnu affero general public license version 3", "agpl-3", ("affero", "3")),
+    Notice("spdx license identifier mit", "mit", ("spdx", "mit")),
+    Notice("spdx license identifier apache 2 0", "apache-2", ("spdx", "apache", "2")),
+    Notice("spdx license identifier gpl 3 0", "gpl-3", ("spdx", "gpl", "3")),
+    Notice("cc by sa 4 0", "cc-by-sa", ("cc", "sa"), ("nc",)),
+    Notice(
+        "licensed under a creative commons attribution sharealike 4 0 international license",
+        "cc-by-sa", ("creative", "attribution", "sharealike"), ("noncommercial", "non"),
+    ),
+    Notice(
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+        "isc", ("fee", "permission", "hereby"),
+    ),
     Notice(
         "redistribution and use in source and binary forms with or without modification are permitted",
         "bsd", ("redistribution", "binary"),
