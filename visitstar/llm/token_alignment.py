@@ -37,7 +37,9 @@ BREAK = re.compile(r"(?<=\S) (?=\S)")
 RANGE_BYTES = 1 << 16
 FRAGMENTS_AT_ONCE = 8
 # Some 50 bytes of memory for each; then the cache starts anew.
-MAX_CACHED_CHARS = 5_000_000
+MAX_CACHED_CHARS = 3_000_000
+# The tokenizers' own results take some kilobytes for each stretch.
+STRETCHES_AT_ONCE = 4096
 TOKENS = "n_a bigint, n_b bigint, n_groups bigint, pairs array<bigint>, pair_links array<int>, groups_sha256 string"
 
 
@@ -183,7 +185,9 @@ class Aligner:
             self.known, self.cached_chars = {}, 0
         new = list(stretches.difference(self.known))
         self.cached_chars += sum(map(len, new))
-        self.known.update(zip(new, self._whole(new)))
+        for begin in range(0, len(new), STRETCHES_AT_ONCE):
+            part = new[begin : begin + STRETCHES_AT_ONCE]
+            self.known.update(zip(part, self._whole(part)))
 
     def _whole(self, stretches: list[str]) -> list[tuple[str, bytes, int, int]]:
         """Groups, links and token counts of each stretch, of all stretches at once."""
