@@ -37,7 +37,7 @@ BREAK = re.compile(r"(?<=\S) (?=\S)")
 RANGE_BYTES = 1 << 16
 FRAGMENTS_AT_ONCE = 8
 # Some 50 bytes of memory for each; then the cache starts anew.
-MAX_CACHED_CHARS = 3_000_000
+MAX_CACHED_CHARS = 1_500_000
 # The tokenizers' own results take some kilobytes for each stretch.
 STRETCHES_AT_ONCE = 4096
 TOKENS = "n_a bigint, n_b bigint, n_groups bigint, pairs array<bigint>, pair_links array<int>, groups_sha256 string"
