@@ -36,6 +36,8 @@ from .common import read_table
 BREAK = re.compile(r"(?<=\S) (?=\S)")
 RANGE_BYTES = 1 << 16
 FRAGMENTS_AT_ONCE = 8
+# Texts whose results are held as columns at once.
+ROWS_AT_ONCE = 500
 # Some 50 bytes of memory for each; then the cache starts anew.
 MAX_CACHED_CHARS = 1_500_000
 # The tokenizers' own results take some kilobytes for each stretch.
@@ -183,16 +185,32 @@ class Aligner:
         """Have groups, links and token counts of all ``stretches`` in ``known``."""
         if self.cached_chars > MAX_CACHED_CHARS:
             self.known, self.cached_chars = {}, 0
-        new = list(stretches.difference(self.known))
+        # Stretches with white space at an end come last, so that few of them are looked at with others.
+        new = sorted(stretches.difference(self.known), key=lambda s: s != s.strip())
         self.cached_chars += sum(map(len, new))
         for begin in range(0, len(new), STRETCHES_AT_ONCE):
             part = new[begin : begin + STRETCHES_AT_ONCE]
             self.known.update(zip(part, self._whole(part)))
 
+    def _byte_level_ids(self, stretches: list[str], data: list[bytes]) -> list[list[int]]:
+        """Ids of the byte-level tokenizer for each stretch, of all stretches as one text where it parts them alike.
+
+        White space at an end of a stretch could join that of the next.
+        """
+        if all(s and not s[0].isspace() and not s[-1].isspace() for s in stretches):
+            ids = [i for e in self.a.encode_batch_fast([b"".join(data).decode()], add_special_tokens=False) for i in e.ids]
+            ends, last = np.cumsum(self.a_sizes[ids]), np.cumsum(list(map(len, data)))
+            if len(ends) and ends[-1] == last[-1]:
+                until = np.searchsorted(ends, last)
+                if np.array_equal(ends[until], last):
+                    bounds = [0, *(until + 1).tolist()]
+                    return [ids[i:j] for i, j in zip(bounds, bounds[1:])]
+        return [e.ids for e in self.a.encode_batch_fast([f" {s}" for s in stretches], add_special_tokens=False)]
+
     def _whole(self, stretches: list[str]) -> list[tuple[str, bytes, int, int]]:
         """Groups, links and token counts of each stretch, of all stretches at once."""
         data = [f" {s}".encode() for s in stretches]
-        of_a = [e.ids for e in self.a.encode_batch_fast([f" {s}" for s in stretches], add_special_tokens=False)]
+        of_a = self._byte_level_ids(stretches, data)
         of_b = self.b.encode(stretches, num_threads=1)
         right = [
             b"".join([self.a_bytes[i] for i in a]) == d == b"".join([self.b_bytes[i] for i in b])
@@ -296,8 +314,8 @@ def _aligned_short(docs: DataFrame, make: Callable[[], Aligner]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = make()
         for batch in batches:
-            for begin in range(0, len(batch), 500):
-                part = batch.slice(begin, 500)
+            for begin in range(0, len(batch), ROWS_AT_ONCE):
+                part = batch.slice(begin, ROWS_AT_ONCE)
                 found = list(aligner.align(part.column("text").to_pylist()))
                 yield pa.RecordBatch.from_arrays([part.column("id"), *_columns(found)], names=["id", *[c.split()[0] for c in TOKENS.split(", ")]])
 
@@ -334,13 +352,10 @@ def _aligned_long(docs: DataFrame, make: Callable[[], Aligner], range_bytes: int
             {"document": rows["document"].iloc[:1], "place": rows["place"].iloc[:1] // FRAGMENTS_AT_ONCE, "fragment": [pickle_fields(composed(parts))]}
         )
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for row in batch.column("fragment"):
-                whole = START + read_fields(row.as_py())
-                found.append(digest(";".join(whole.groups), whole.pairs, whole.n_a, whole.n_b) if whole.valid else no_tokens())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *_columns(found)], names=["id", *[c.split()[0] for c in TOKENS.split(", ")]])
+    def finish(rows: pd.DataFrame) -> pd.DataFrame:
+        whole = START + composed([read_fields(f) for f in rows.sort_values("place")["fragment"]])
+        found = digest(";".join(whole.groups), whole.pairs, whole.n_a, whole.n_b) if whole.valid else no_tokens()
+        return pd.DataFrame([(rows["document"].iloc[0], *found)], columns=["document", *[c.split()[0] for c in TOKENS.split(", ")]])
 
     # Rows are numbered and stored once, so that a repeated task finds the same numbers.
     numbered = materialize(docs.withColumn("document", F.monotonically_increasing_id()))
@@ -352,12 +367,13 @@ def _aligned_long(docs: DataFrame, make: Callable[[], Aligner], range_bytes: int
         return spark.createDataFrame([], f"id {id_type}, {TOKENS}")
     schema = "document bigint, place bigint, fragment binary"
     parts = materialize(ranges.repartition("document", "place").mapInArrow(align, schema))
-    while longest:
+    while longest >= FRAGMENTS_AT_ONCE:
         parts = (
             parts.withColumn("part", F.floor(F.col("place") / FRAGMENTS_AT_ONCE)).groupBy("document", "part").applyInPandas(compose, schema)
         )
         longest //= FRAGMENTS_AT_ONCE
-    return parts.join(numbered.select("document", "id"), "document").select("id", "fragment").mapInArrow(finish, f"id {id_type}, {TOKENS}")
+    whole = parts.groupBy("document").applyInPandas(finish, f"document bigint, {TOKENS}")
+    return whole.join(numbered.select("document", "id"), "document").select("id", *[c.split()[0] for c in TOKENS.split(", ")])
 
 
 def pickle_fields(f: Fragment) -> bytes:
@@ -413,7 +429,7 @@ def align_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, links, is_best = table.value
-        for batch in batches:
+        for batch in (b.slice(i, ROWS_AT_ONCE) for b in batches for i in range(0, len(b), ROWS_AT_ONCE)):
             own = batch.column("pairs")
             at = np.searchsorted(pairs, own.flatten().to_numpy())
             times = batch.column("pair_links").flatten().to_numpy().astype(np.int64)
