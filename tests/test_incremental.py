@@ -55,6 +55,22 @@ def test_unfinished_and_replayed_merges_change_nothing(spark, tmp_path):
     assert _rows(incremental.read_current_state(spark, root)) == want
 
 
+def test_many_small_merges_keep_what_is_read_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MAX_CHANGE_SETS", 3)
+    arrivals, root = _arrivals(spark), str(tmp_path / "store")
+    for i in range(9):
+        incremental.merge_batch(spark, root, arrivals.where(F.col("depdate") % 9 == i), tag=str(i))
+        assert len(incremental._log(spark, root).inputFiles()) <= 3
+        assert len(incremental.stored_versions(spark, root).select(F.input_file_name()).distinct().collect()) <= 3 * 8
+    want = _rows(current_records(arrivals))
+    assert _rows(incremental.read_current_state(spark, root)) == want
+    assert {r.status for r in incremental.merge_progress(spark, arrivals, root).collect()} == {"merged"}
+    # Batches from before a compaction are still known.
+    files = incremental._log(spark, root).inputFiles()
+    incremental.merge_batch(spark, root, arrivals, tag="0")
+    assert incremental._log(spark, root).inputFiles() == files
+
+
 def test_stream_dedupe_restart_emits_no_row_twice(spark, tmp_path):
     landing = tmp_path / "landing"
     arrivals = _arrivals(spark)

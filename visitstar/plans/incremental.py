@@ -3,7 +3,8 @@
 The current-state store keeps what landed as a series of change sets and a log.
 Merging reduces the landed rows to one per record id and appends them; a change set
 counts only once its log entry is committed, so a stop leaves the table as it was. Now
-and then all change sets are compacted into one. The current state is, per id, the
+and then all change sets are compacted into one, and the log starts anew with a summary,
+so neither grows with the number of merges. The current state is, per id, the
 greatest version under a total order (latest landing, then row content), so merging
 days together, in any order, or twice gives the same table. The log also says how many
 rows of each landing day are merged, which tells days apart that are complete, open or
@@ -13,6 +14,7 @@ have received late rows.
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -28,43 +30,57 @@ from . import star
 from .build import BUILD_VISITS_FACT_ONE_PER_VISIT_SQL
 from .sql_common import CURRENT_ARRIVALS, sql_with
 
-LOG_SCHEMA = "sequence bigint, data string, compacted boolean, tag string, landing_day date, rows bigint"
+LOG_SCHEMA = "sequence bigint, data string, tag string, landing_day date, rows bigint"
 DAYS_PER_COMMIT = 180
 # Change sets a read has to combine before they are compacted.
 MAX_CHANGE_SETS = 8
 
 
+def _generation(spark: SparkSession, root: str) -> int:
+    """The newest part of the log; every compaction starts one. File names tell, no file is read."""
+    try:
+        files = spark.read.schema(LOG_SCHEMA).parquet(posixpath.join(root, "log")).inputFiles()
+    except AnalysisException:
+        return 0
+    return max((int(n) for f in files for n in re.findall(r"/generation=([0-9]+)/[^/]*$", f)), default=0)
+
+
+def _log_path(root: str, generation: int) -> str:
+    return posixpath.join(root, "log", f"generation={generation}")
+
+
 def _log(spark: SparkSession, root: str) -> DataFrame:
+    """The newest part of the log: a summary of all before the last compaction, and every merge since."""
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(posixpath.join(root, "log"))
+        return spark.read.schema(LOG_SCHEMA).parquet(_log_path(root, _generation(spark, root)))
     except AnalysisException:
         return spark.createDataFrame([], LOG_SCHEMA)
 
 
-def _live_sets(spark: SparkSession, root: str) -> list[tuple[int, str, bool]]:
-    """Sequence, folder and kind of the last compacted set and every change set after it."""
-    sets = sorted(tuple(r) for r in _log(spark, root).select("sequence", "data", "compacted").distinct().collect())
-    first = max((i for i, (_, _, compacted) in enumerate(sets) if compacted), default=0)
-    return sets[first:]
+def _live_sets(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """Sequence and folder of the last compacted set and every change set after it."""
+    return sorted(tuple(r) for r in _log(spark, root).select("sequence", "data").distinct().collect())
 
 
-def _commit(spark: SparkSession, root: str, data: str, compacted: bool, tag: str | None, days: DataFrame) -> None:
-    """Make a written set part of the store. One writer at a time is assumed."""
+def _commit(spark: SparkSession, root: str, data: str, entries: DataFrame, generation: int) -> None:
+    """Make a written set part of the store. One writer at a time is assumed.
+
+    ``entries`` hold ``tag``, ``landing_day`` and ``rows``. They become visible as one file.
+    """
     last = _log(spark, root).agg(F.max("sequence")).first()[0]
-    entry = days.select(
+    rows = entries.select(
         F.lit((last or 0) + 1).cast("long").alias("sequence"),
         F.lit(data).alias("data"),
-        F.lit(compacted).alias("compacted"),
-        F.lit(tag).cast("string").alias("tag"),
+        F.col("tag").cast("string").alias("tag"),
         "landing_day",
         F.col("rows").cast("long").alias("rows"),
     )
-    entry.coalesce(1).write.mode("append").parquet(posixpath.join(root, "log"))
+    rows.coalesce(1).write.mode("append").parquet(_log_path(root, generation))
 
 
 def stored_versions(spark: SparkSession, root: str) -> DataFrame:
     """All stored versions of records; ``current_records`` of them is the current state."""
-    folders = [posixpath.join(root, data) for _, data, _ in _live_sets(spark, root)]
+    folders = [posixpath.join(root, data) for _, data in _live_sets(spark, root)]
     if not folders:
         return spark.createDataFrame([], schemas.ARRIVALS)
     return spark.read.schema(schemas.ARRIVALS).parquet(*folders)
@@ -93,17 +109,27 @@ def merge_batch(
     data = f"changes-{uuid.uuid4().hex}"
     latest = current_records(batch, columns=schemas.ARRIVAL_COLUMNS)
     latest.write.parquet(posixpath.join(root, data))
-    _commit(spark, root, data, False, tag, days if days is not None else landing_days(batch))
+    counted = days if days is not None else landing_days(batch)
+    _commit(spark, root, data, counted.withColumn("tag", F.lit(tag)), _generation(spark, root))
     if len(_live_sets(spark, root)) > MAX_CHANGE_SETS:
         compact(spark, root)
 
 
 def compact(spark: SparkSession, root: str) -> None:
-    """Store the current state as one set that replaces all before it."""
+    """Store the current state as one set that replaces all before it, and sum up the log.
+
+    The summary keeps the merged rows of each landing day and the tags of all batches. Sets
+    and log files from before are no longer read; they stay until the store's owner removes them.
+    """
+    log = _log(spark, root)
+    if log.isEmpty():
+        return
     data = f"compacted-{uuid.uuid4().hex}"
     read_current_state(spark, root).write.parquet(posixpath.join(root, data))
-    nothing = spark.createDataFrame([(None, 0)], "landing_day date, rows bigint")
-    _commit(spark, root, data, True, None, nothing)
+    days = log.groupBy("landing_day").agg(F.sum("rows").alias("rows")).withColumn("tag", F.lit(None).cast("string"))
+    tags = log.where("tag is not null").select("tag").distinct()
+    summary = days.unionByName(tags.select("tag", F.lit(None).cast("date").alias("landing_day"), F.lit(0).cast("long").alias("rows")))
+    _commit(spark, root, data, summary, _generation(spark, root) + 1)
 
 
 def merge_progress(spark: SparkSession, arrivals: DataFrame, root: str) -> DataFrame:
