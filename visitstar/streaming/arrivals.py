@@ -78,12 +78,16 @@ def commit_version(spark: SparkSession, root: str, batch_id: int, df: DataFrame)
 
 
 def versioned_batch(root: str, update: Callable[[SparkSession, DataFrame, int], None]):
-    """A foreachBatch function that skips batches already committed to ``root``."""
+    """A foreachBatch function that skips batches already committed to ``root``.
+
+    A skipped batch is still computed: the stream goes on from the state it leaves.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = last_batch(spark, root)
         if done is not None and batch_id <= done:
+            batch.write.format("noop").mode("overwrite").save()
             return
         update(spark, batch, batch_id)
 
