@@ -63,6 +63,29 @@ def test_strict_spans_match_brute_force(spark, data_root):
     assert personal_data.find_personal_data(documents(spark, [])).count() == 0
 
 
+# Made up for the test; the account number is the usual example of a valid one.
+SECRETS = {
+    'config: api_key = "q8Zr41mPx07LkT" end': ["secret"],
+    "the password is hunter2!x for now": ["secret"],
+    "access token: 9f8e7d6c5b4a39281706 here": ["secret"],
+    "use sk_test_4f9a8b7c6d5e4f3a2b1c please": ["key"],
+    "pay to DE89 3704 0044 0532 0130 00 today": ["iban"],
+    "pay to DE88 3704 0044 0532 0130 00 today": [],
+    "The password is required, and the secret is hidden.": [],
+    "my name is Thomas Weber": ["name"],
+    "Thomas Jefferson wrote it; the James Webb telescope saw it.": [],
+}
+
+
+def test_secrets_and_accounts_are_found_and_historical_names_are_not(spark):
+    for copies in (1, 40):
+        # A corpus with many addresses must not change what is made of the rest.
+        texts = [*SECRETS, *["write to a.b@example.org"] * copies * 10]
+        found = {r.doc_id: r for r in personal_data.find_personal_data(documents(spark, texts)).collect()}
+        for i, want in enumerate(SECRETS.values()):
+            assert [s.kind for s in found[i].spans] == want, texts[i]
+
+
 def test_reliability_follows_agreement():
     # Two labelers that agree outweigh a third that contradicts them.
     patterns = [((1, 1, -1), 60), ((-1, -1, 1), 40), ((1, 1, 1), 40), ((-1, -1, -1), 60)]

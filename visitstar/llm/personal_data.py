@@ -28,6 +28,10 @@ GIVEN_NAMES = (
     "maria|marie|martin|mary|michael|paul|peter|pierre|robert|sarah|thomas"
 )
 TOP_DOMAINS = "com|org|net|edu|gov|info|io|de|fr|es|uk|eu"
+SECRET_NAMES = (
+    "api[ _-]?key|secret[ _-]?key|private[ _-]?key|client[ _-]?secret|secret|"
+    "(?:access|auth|bearer|refresh)[ _-]?token|token|password|passwd|passphrase|pwd|passwort|kennwort|contraseña|mot de passe"
+)
 CONTEXT_CHARS = 40
 ACCEPT_FROM = 0.5
 BELIEF = 20
@@ -35,7 +39,7 @@ BELIEF = 20
 
 @dataclass(frozen=True)
 class Pattern:
-    """A kind of span; ``guard`` is a cheap test without which no match is possible.
+    """A kind of span; ``guard`` is a text, or ``hint`` a simple pattern, without which no match is possible.
 
     ``strict`` patterns are reported whenever ``valid_span`` holds; others need the votes.
     Quantifiers are possessive, so no text makes a match slow or deep.
@@ -45,6 +49,7 @@ class Pattern:
     regex: str
     guard: str
     strict: bool = True
+    hint: str = r"[0-9][\x20-]?[0-9]"
 
 
 LOCAL_PART = r"[A-Za-z0-9._%+-]"
@@ -57,13 +62,24 @@ PATTERNS = (
     Pattern("spelled-email", rf"(?<!{LOCAL_PART}){LOCAL_PART}++ ?[\[(]at[\])] ?[A-Za-z0-9-]++ ?[\[(]dot[\])] ?[A-Za-z]++", "at", False),
     Pattern("local-phone", r"(?<![0-9+.-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])", "", False),
     Pattern("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-", False),
-    Pattern("name", rf"(?i:\b(?:mr|mrs|ms|dr|{GIVEN_NAMES})\.?) \p{{Lu}}\p{{Ll}}++", "", False),
+    Pattern("name", rf"(?i:\b(?:mr|mrs|ms|dr|{GIVEN_NAMES})\.?) \p{{Lu}}\p{{Ll}}++", "", False, r"\p{Lu}"),
+    # The name of a secret, then its value.
+    Pattern(
+        "secret",
+        rf"(?<![A-Za-z0-9])(?i:{SECRET_NAMES})(?![A-Za-z0-9])[\"']?+\x20?+(?:[:=]|is\b|ist\b)\x20?+[\"']?+[^\s\"',;]{{6,}}+",
+        "",
+        False,
+        "(?i)key|token|secret|pass|pwd|kennwort|contrase",
+    ),
+    # Keys that start with the mark of the service that gave them out.
+    Pattern("key", r"(?<![A-Za-z0-9_-])(?:sk-|sk_|pk_|rk_|ghp_|gho_|xox[abp]-|AKIA|AIza)[A-Za-z0-9_-]{16,}+", "", False, "[ps]k[_-]|rk_|gh[po]_|xox|AKIA|AIza"),
+    Pattern("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])", "", False, "[A-Z]{2}[0-9]{2}"),
 )
 
 
 def _proposals(text: Column, place: int, pattern: Pattern) -> Column:
     """Matches of one pattern with the length and end of the text before each."""
-    guard = text.contains(pattern.guard) if pattern.guard else text.rlike(r"[0-9][\x20-]?[0-9]" if pattern.kind != "name" else r"\p{Lu}")
+    guard = text.contains(pattern.guard) if pattern.guard else text.rlike(pattern.hint)
     found = F.regexp_extract_all(text, F.lit(pattern.regex), F.lit(0))
     between = F.split(text, pattern.regex, -1)
     hits = F.zip_with(
@@ -91,15 +107,40 @@ def valid_span(kind: Column, match: Column) -> Column:
     )
 
 
+def valid_iban(match: Column) -> Column:
+    """Whether an account number, its first four characters moved to the end and letters read as 10 to 35, leaves 1 modulo 97."""
+    plain = F.replace(match, F.lit(" "), F.lit(""))
+    characters = F.regexp_extract_all(F.concat(F.substring(plain, 5, 34), F.substring(plain, 1, 4)), F.lit("."), F.lit(0))
+    return (
+        F.aggregate(
+            characters,
+            F.lit(0),
+            lambda rest, c: F.when(c >= "A", (rest * 100 + F.ascii(c) - 55) % 97).otherwise((rest * 10 + F.ascii(c) - 48) % 97),
+        )
+        == 1
+    )
+
+
 def labelers() -> dict[str, Column]:
     """Votes over ``kind``, ``match``, ``before`` and ``valid``: 1 for, -1 against, 0 abstains."""
     kind, match, before = F.col("kind"), F.col("match"), F.col("before")
     digits = F.regexp_replace(match, "[^0-9]", "")
     numeric = kind.isin("local-phone", "ssn", "phone", "card", "ip")
+    # A given name with a family name may be anyone's; only words about a person nearby make it personal.
+    introduced = before.rlike(FOR_CONTEXT)
+    value = F.regexp_extract(match, r"[^\s\"':=]+$", 0)
     return {
         "rule": F.when(F.col("valid"), 1).when(kind.isin("email", "ip", "card", "phone"), -1).otherwise(0),
-        "gazetteer": F.when(match.rlike(rf"(?i)(?:\b(?:{GIVEN_NAMES}) |[.\])] ?(?:{TOP_DOMAINS})$)"), 1).otherwise(0),
-        "for": F.when(before.rlike(FOR_CONTEXT), 1).otherwise(0),
+        "gazetteer": F.when((kind == "name") & introduced & match.rlike(rf"(?i)\b(?:{GIVEN_NAMES}) "), 1)
+        .when((kind == "spelled-email") & match.rlike(rf"(?i)[.\])] ?(?:{TOP_DOMAINS})$"), 1)
+        .when((kind == "email") & match.rlike(rf"(?i)\.(?:{TOP_DOMAINS})$"), 1)
+        .otherwise(0),
+        "for": F.when(introduced, 1).otherwise(0),
+        "alone": F.when((kind == "name") & ~introduced, -1).otherwise(0),
+        # Values of secrets mix letters with digits or signs; "the password is required" does not.
+        "secrecy": F.when(kind.isin("secret", "key"), F.when(value.rlike(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]|[A-Za-z0-9][!#$%&*+/@^_~]"), 1).otherwise(-1))
+        .when(kind == "iban", F.when(valid_iban(match), 1).otherwise(-1))
+        .otherwise(0),
         "against": F.when(before.rlike(AGAINST_CONTEXT), -1).otherwise(0),
         "shape": F.when(numeric & digits.rlike(r"^(\d)\1+$"), -1)
         .when((kind == "ssn") & digits.rlike("^(?:000|666|9)"), -1)
@@ -131,8 +172,9 @@ def estimate_reliability(
                     agrees = (vote > 0) == bool(personal)
                     seen = sum(x for v, x in share.items() if v[labeler] == vote)
                     rates[personal, labeler, vote] = (seen + BELIEF * (0.3 if agrees else 0.1)) / (mass + BELIEF)
+        prior = math.log((sum(n * posterior[v] for v, n in patterns) + BELIEF) / (sum(n * (1 - posterior[v]) for v, n in patterns) + BELIEF))
         for votes in posterior:
-            odds = sum(math.log(rates[1, i, x] / rates[0, i, x]) for i, x in enumerate(votes) if x)
+            odds = prior + sum(math.log(rates[1, i, x] / rates[0, i, x]) for i, x in enumerate(votes) if x)
             posterior[votes] = 1 / (1 + math.exp(-max(-30.0, min(30.0, odds))))
     return posterior
 
@@ -239,4 +281,5 @@ def report_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         *[count(p.kind) for p in PATTERNS if p.strict],
         F.sha2(written("strict").cast("binary"), 256).alias("base_sha256"),
         written("spans").alias("spans"),
+        F.size("spans").cast("long").alias("n_spans"),
     )
