@@ -10,7 +10,6 @@ to eight characters) or, failing that, by name, case-insensitively.
 
 from __future__ import annotations
 
-import datetime as dt
 import sys
 from collections.abc import Iterator
 
@@ -129,10 +128,3 @@ def scan_sas_xport(
         return read_xport_partition(batches, schema, chunk_rows)
 
     return files.mapInPandas(decode, schema)
-
-
-def sas_datetime_seconds(value: dt.datetime | None) -> float | None:
-    """Seconds since 1960-01-01, the SAS datetime convention."""
-    if value is None:
-        return None
-    return (pd.Timestamp(value) - SAS_EPOCH) / pd.Timedelta(seconds=1)
