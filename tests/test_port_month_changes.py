@@ -1,0 +1,9 @@
+"""What a landed batch changes in the running port-month counts."""
+
+from visitstar.streaming import arrivals
+
+
+def test_changes_shuffle_each_record_once(spark, sf001, tmp_path, capsys):
+    batch = spark.read.parquet(f"{sf001}/arrivals.parquet")
+    arrivals.current_changes(spark, str(tmp_path / "store"), batch).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1

@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from .. import schemas
 from ..functions import clean_port
-from ..operators import broadcast_checked, current_records
+from ..operators import broadcast_checked
 from ..plans import incremental, star
 from ..plans.profiles import lateness_micros
 
@@ -286,35 +286,30 @@ COUNT_SCHEMA = T.StructType(
 )
 
 
-def _contributions(rows: DataFrame, sign: int) -> DataFrame:
-    return rows.select(
-        clean_port("i94port").alias("port"),
-        F.col("i94yr").cast("int").alias("year"),
-        F.col("i94mon").cast("int").alias("month"),
-        (F.col("count") * sign).alias("visits"),
-        F.lit(sign).cast("long").alias("records"),
-    )
-
-
 def current_changes(spark: SparkSession, store: str, batch: DataFrame) -> DataFrame:
     """Count changes a batch causes: new current versions in, replaced versions out.
 
-    The batch is reduced to one version per record id and compared with the
-    stored current versions of the same ids; an id whose current version changes contributes +1 for its new
-    version and -1 for its old one. Exact repeats change nothing.
+    Stored and landed versions are grouped by record id once. An id whose current version
+    changes contributes +1 for its new version and -1 for its old one; exact repeats change
+    nothing. Columns after ``count`` decide neither which version is counted nor where, so
+    they are not read.
     """
-    cols = schemas.ARRIVAL_COLUMNS
-    latest = current_records(batch)
-    ids = latest.select("cicid")
-    stored = incremental.stored_versions(spark, store).join(ids, "cicid", "left_semi")
-    old = current_records(stored, columns=cols)
-    new = current_records(old.unionByName(latest))
-    same = F.struct(*[F.col(f"n.{c}") for c in cols]).eqNullSafe(F.struct(*[F.col(f"o.{c}") for c in cols]))
-    paired = new.alias("n").join(old.alias("o"), F.col("n.cicid") == F.col("o.cicid"), "left")
-    changed = paired.where(~same)
-    added = changed.select("n.*")
-    removed = changed.where(F.col("o.cicid").isNotNull()).select("o.*")
-    return _contributions(added, 1).unionByName(_contributions(removed, -1))
+    columns = schemas.ARRIVAL_COLUMNS[: schemas.ARRIVAL_COLUMNS.index("count") + 1]
+    version = F.struct("landed_at", *columns).alias("version")
+    stored = incremental.stored_versions(spark, store).select("cicid", version, F.lit(True).alias("stored"))
+    landed = batch.select("cicid", version, F.lit(False).alias("stored"))
+    latest = stored.unionByName(landed).groupBy("cicid").agg(
+        F.max("version").alias("new"), F.max(F.when(F.col("stored"), F.col("version"))).alias("old")
+    )
+    signed = F.array(*[F.struct(F.col(c).alias("v"), F.lit(sign).alias("sign")) for c, sign in (("new", 1), ("old", -1))])
+    changed = latest.where(~F.col("new").eqNullSafe(F.col("old"))).select(F.inline(signed)).where("v is not null")
+    return changed.select(
+        clean_port("v.i94port").alias("port"),
+        F.col("v.i94yr").cast("int").alias("year"),
+        F.col("v.i94mon").cast("int").alias("month"),
+        (F.col("v.count") * F.col("sign")).alias("visits"),
+        F.col("sign").cast("long").alias("records"),
+    )
 
 
 def stream_port_month_counts(
