@@ -26,3 +26,16 @@ def test_compressed_json_is_cut_into_files_that_many_tasks_can_read(spark, tmp_p
     sink_json(spark.range(100).coalesce(1), folder, compression="gzip", rows_per_file=30)
     assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 4
     assert spark.read.schema("id bigint").json(folder).count() == 100
+
+
+def test_visits_are_shuffled_before_they_repeat(spark):
+    # Made-up visits that match three temperature rows each.
+    none = {name: None for name in schemas.VISITS_FACT.fieldNames()}
+    rows = [{**none, "i94rec": float(i), "i94_month": 1.0, "i94_port_of_entry": ("NYC", "LOS", None)[i % 3]} for i in range(90)]
+    staged = spark.createDataFrame(rows, schemas.VISITS_FACT).drop("i94_residence_temp_id", "i94_port_temp_id")
+    temperature = {name: None for name in build.TEMPERATURES_DIM_SCHEMA.fieldNames()}
+    stored = [{**temperature, "temperature_id": i, "temp_month": 1, "i94_state_code": "NYC"} for i in range(3)]
+    fact = build.fact_by_port(staged, spark.createDataFrame(stored, build.TEMPERATURES_DIM_SCHEMA))
+    assert fact.count() == 30 * 3 + 60
+    plan = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("RepartitionByExpression") > plan.rindex("Join")

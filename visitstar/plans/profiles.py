@@ -18,7 +18,7 @@ from ..operators import preview_rows as top_rows
 from ..session import new_work_dir
 from ..tables import RawTables
 from . import star
-from .build import AIRPORTS_DIM, VISITS_FACT, stored_temperatures, write_table
+from .build import AIRPORTS_DIM, VISITS_FACT, stored_temperatures, write_visits_fact
 from .quality import _union
 from .sql_common import FOREIGN_COUNTRIES, TEMPERATURES_DIM, US_PORTS, sql_with
 from .sql_common import code_text as code_text_sql
@@ -269,7 +269,7 @@ def fact_referential_integrity(spark: SparkSession, folder: str) -> DataFrame:
     root = new_work_dir(spark, "integrity")
     dim = stored_temperatures(spark, folder, root, with_json=False)
     staged = star.stage_visits(RawTables(spark, folder).arrivals)
-    fact = write_table(spark, star.visits_fact(staged, dim), root, "visits_fact", with_json=False)
+    fact = write_visits_fact(spark, staged, dim, root, with_json=False)
     ids = broadcast_checked(dim.select(F.col("temperature_id").alias("__id")), what="temperature ids")
     parts = []
     for role, column in (("residence", "i94_residence_temp_id"), ("port", "i94_port_temp_id")):
