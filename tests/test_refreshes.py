@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from visitstar import schemas
-from visitstar.operators import current_records, materialize
+from visitstar.operators import current_records, materialize, store_columns
 from visitstar.plans import climate_store, monthly_fact, star
 from visitstar.plans.quality import QualityCheckError
 from visitstar.tables import RawTables
@@ -120,3 +120,15 @@ def test_a_record_without_key_stops_the_update(spark, climate, tmp_path):
     with pytest.raises(QualityCheckError):
         monthly_fact.refresh_fact(spark, spark.createDataFrame([*good, bad], schemas.ARRIVALS), climate, str(tmp_path))
     assert monthly_fact.read_monthly_fact(spark, str(tmp_path)).count() == 1
+
+
+def test_an_update_stores_only_the_columns_that_it_uses(spark, sf001, climate, tmp_path, monkeypatch):
+    stored = []
+    monkeypatch.setattr(monthly_fact, "store_columns", lambda df, purpose: stored.append(store_columns(df, purpose)) or stored[-1])
+    arrivals = RawTables(spark, sf001).arrivals.where("landed_at < '2016-04-01'")
+    monthly_fact.refresh_fact(spark, arrivals, climate, str(tmp_path))
+    assert [set(df.columns) for df in stored] == [{*schemas.STAGE_RENAMES, "landed_at", "is_last", "earlier"}]
+    assert all(f.endswith(".parquet") for df in stored for f in df.inputFiles())
+    assert same_rows(
+        normalise(monthly_fact.read_monthly_fact(spark, str(tmp_path)).collect()), normalise(whole_fact(arrivals, climate).collect())
+    )

@@ -16,7 +16,7 @@ from .relational import (
     split_by_predicate,
 )
 from .records import current_records, distinct_rows
-from .sizing import broadcast_checked, materialize
+from .sizing import broadcast_checked, materialize, store_columns
 from .ids import stable_row_ids
 
 __all__ = [
@@ -38,4 +38,5 @@ __all__ = [
     "row_count",
     "split_by_predicate",
     "stable_row_ids",
+    "store_columns",
 ]

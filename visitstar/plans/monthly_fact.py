@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import schemas
-from ..operators import current_records, materialize
+from ..operators import current_records, materialize, store_columns
 from ..session import new_work_dir
 from ..tables import RawTables
 from . import star
@@ -90,8 +90,11 @@ def _apply(spark: SparkSession, landed: DataFrame, temperatures: DataFrame, root
     moved = versions.withColumn("is_last", F.lead("cicid").over(by_record).isNull()).withColumn(
         "earlier", F.lag(F.struct(*_arrival_month("i94yr", "i94mon"), F.col("count").alias("visits"))).over(by_record)
     )
-    changes = materialize(
-        moved.join(before, F.col("cicid") == F.col("held_id"), "left").withColumn("earlier", F.coalesce("earlier", "held"))
+    changes = store_columns(
+        moved.join(before, F.col("cicid") == F.col("held_id"), "left")
+        .withColumn("earlier", F.coalesce("earlier", "held"))
+        .select(*schemas.STAGE_RENAMES, "landed_at", "is_last", "earlier"),
+        "monthly_changes",
     )
 
     # Visits move from the month a record was in to the month it is in now.
@@ -110,7 +113,7 @@ def _apply(spark: SparkSession, landed: DataFrame, temperatures: DataFrame, root
     ).orderBy("landing_month").collect()
     touched = {(r.year, r.month) for r in moves}
 
-    latest = changes.where("is_last").select(*schemas.ARRIVAL_COLUMNS)
+    latest = changes.where("is_last")
     unchanged = _read_months(spark, [path for key, (path, _) in live.items() if key in touched]).join(
         latest.select(F.col("cicid").alias("i94rec")), "i94rec", "left_anti"
     )
