@@ -39,3 +39,17 @@ def test_visits_are_shuffled_before_they_repeat(spark):
     assert fact.count() == 30 * 3 + 60
     plan = fact._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("RepartitionByExpression") > plan.rindex("Join")
+
+
+def test_stored_fact_keeps_alike_visits_together(spark, tmp_path):
+    # Made-up visits of two months in turn, which match no temperatures.
+    none = {name: None for name in schemas.VISITS_FACT.fieldNames()}
+    rows = [{**none, "i94rec": float(i), "i94_month": float(i % 2), "i94_port_of_entry": ("NYC", None)[i % 3 == 0]} for i in range(60)]
+    staged = spark.createDataFrame(rows, schemas.VISITS_FACT).drop("i94_residence_temp_id", "i94_port_temp_id")
+    temperatures = spark.createDataFrame([], build.TEMPERATURES_DIM_SCHEMA)
+    build.write_visits_fact(spark, staged, temperatures, str(tmp_path), with_json=False)
+    folder = build.columnar_path(str(tmp_path), "visits_fact")
+    files = [os.path.join(at, f) for at, _, names in os.walk(folder) for f in names if f.endswith(".parquet")]
+    found = [[(r.i94_month, r.i94rec) for r in spark.read.parquet(f).collect()] for f in files]
+    assert sum(map(len, found)) == 60
+    assert all(rows == sorted(rows) for rows in found)
