@@ -10,6 +10,7 @@ from visitstar import schemas
 from visitstar.functions import code_text, decade_age_band, region_to_state, season
 from visitstar.operators import current_records, split_by_predicate, stable_row_ids
 from visitstar.plans import star
+from visitstar.sources import files
 
 LOC = "location_code_id int, country_code int, country string, state_code string, city string, state string"
 
@@ -166,3 +167,12 @@ def test_match_country_keeps_foreign_subdivisions_off_us_ports(spark):
         ("United States", "ATL", None),
         ("Spain", None, "101"),
     }
+
+
+def test_a_task_sorts_a_small_file_of_a_large_table(spark, tmp_path, monkeypatch):
+    # As if the stored rows took 256 MB.
+    monkeypatch.setattr(files, "stored_bytes", lambda *_: 256 << 20)
+    out = tmp_path / "sorted"
+    files.sink_sorted_parquet(spark.range(1000), str(out), "id")
+    assert len(list(out.glob("part-*.parquet"))) >= 8
+    assert spark.read.parquet(str(out)).count() == 1000
