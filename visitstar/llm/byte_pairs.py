@@ -30,7 +30,7 @@ from .word_pieces import PLAIN_BELOW, PieceEncoder, word_pattern
 WORD_END = "</w>"
 NEVER = 1 << 60
 # Ids and text of a group take several times its size, so groups are small.
-GROUP_CHARS = 1 << 22
+GROUP_CHARS = 1 << 20
 
 
 def byte_alphabet() -> dict[int, str]:
