@@ -48,6 +48,11 @@ def test_ids_and_text_equal_the_library(encoder, library, text):
     assert byte_pairs.decode(encoder, ids) == library.decode(ids, skip_special_tokens=False)
 
 
+def test_vocabulary_is_held_once(encoder):
+    assert encoder.rules.get_vocab_size() == 0
+    assert len(encoder.ids) > 40_000
+
+
 def test_windows_of_a_long_word_give_the_same_ids(encoder, library):
     rng = random.Random(5)
     for _ in range(5):

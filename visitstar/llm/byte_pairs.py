@@ -31,6 +31,8 @@ WORD_END = "</w>"
 NEVER = 1 << 60
 # Ids and text of a group take several times its size, so groups are small.
 GROUP_CHARS = 1 << 20
+# Each worker process keeps as many words, up to twice this number for a short time, at 250 to 300 bytes.
+CACHED_WORDS = 120_000
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -95,8 +97,10 @@ class BytePairEncoder:
         self.names = {number: token for token, number in (self.ids | self.special).items()}
         self.lookahead = sufficient_lookahead(merges)
         self.longest = max(map(len, self.ids))
-        # Only the text rules (normalising, splitting into words) of the library are used.
-        self.rules = Tokenizer.from_str(tokenizer_json)
+        # Only the text rules (normalising, splitting into words) of the library are used,
+        # so it need not hold the vocabulary a second time.
+        no_tokens = {"added_tokens": [], "post_processor": None, "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.rules = Tokenizer.from_str(json.dumps(spec | no_tokens))
         self.alphabet = byte_alphabet()
         self.bytes_of = {char: byte for byte, char in self.alphabet.items()}
         self.special_pattern = regex.compile("|".join(map(regex.escape, self.special)) or r"(?!)")
@@ -243,7 +247,7 @@ def _piece_encoder(encoder: BytePairEncoder) -> PieceEncoder:
     def of_text(text: str) -> tuple[bytes, bytes]:
         return written(list(encoder.stream(text)))
 
-    return PieceEncoder(of_words, of_text, os.path.commonprefix(list(encoder.special)), group_chars=GROUP_CHARS)
+    return PieceEncoder(of_words, of_text, os.path.commonprefix(list(encoder.special)), CACHED_WORDS, GROUP_CHARS)
 
 
 def encode_and_decode(
