@@ -60,3 +60,14 @@ def test_restart_neither_loses_nor_repeats_rows(spark, sf001, tmp_path, job):
     parts[2].write.mode("append").parquet(landing)
     assert _rows(job(spark, tables, landing, checkpoint, out)) == want
     assert _rows(job(spark, tables, landing, checkpoint, out)) == want
+
+
+@pytest.mark.parametrize("job", [_late_rows])
+def test_batches_are_not_held_in_memory(spark, sf001, tmp_path, monkeypatch, job):
+    tables = RawTables(spark, sf001)
+    landing = str(tmp_path / "landing")
+    tables.arrivals.limit(100).write.parquet(landing)
+    held = []
+    monkeypatch.setattr(type(tables.arrivals), "persist", lambda df, *level: held.append(df) or df)
+    assert job(spark, tables, landing, str(tmp_path / "checkpoint"), str(tmp_path / "out")).count()
+    assert not held

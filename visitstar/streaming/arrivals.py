@@ -156,7 +156,8 @@ def stream_route_late_rows(
     """Send rows landing more than ``max_late_days`` after arrival to a quarantine.
 
     Each micro-batch writes its on-time and late rows under its batch id, so
-    a replayed batch overwrites its own output. Returns (on-time, quarantine).
+    a replayed batch overwrites its own output. Both writes read the landed files, as
+    rows held in memory take several times as many bytes. Returns (on-time, quarantine).
     """
     late = lateness_micros()
     stream = landed_stream(spark, landing, files_per_batch).withColumns(
@@ -167,13 +168,11 @@ def stream_route_late_rows(
     )
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         is_late = F.col("__late") > max_late_days * DAY_MICROS
         for name, rows in (("quarantine", batch.where(is_late)), ("on_time", batch.where(~is_late))):
             rows.drop("__late").write.mode("overwrite").parquet(
                 posixpath.join(out, name, f"batch={batch_id}")
             )
-        batch.unpersist()
 
     run_available(stream.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint))
     read = spark.read.schema(LATE_SCHEMA)
