@@ -29,6 +29,10 @@ def _counts(spark, tables, landing, checkpoint, out):
     return streams.stream_port_month_counts(spark, landing, checkpoint, out, files_per_batch=1)
 
 
+def _current(spark, tables, landing, checkpoint, out):
+    return streams.stream_current_state(spark, landing, checkpoint, out, files_per_batch=1)
+
+
 def _rows(df):
     return sorted(map(str, df.collect()))
 
@@ -62,7 +66,7 @@ def test_restart_neither_loses_nor_repeats_rows(spark, sf001, tmp_path, job):
     assert _rows(job(spark, tables, landing, checkpoint, out)) == want
 
 
-@pytest.mark.parametrize("job", [_late_rows])
+@pytest.mark.parametrize("job", [_late_rows, _current, _counts])
 def test_batches_are_not_held_in_memory(spark, sf001, tmp_path, monkeypatch, job):
     tables = RawTables(spark, sf001)
     landing = str(tmp_path / "landing")

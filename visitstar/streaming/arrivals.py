@@ -102,12 +102,14 @@ def stream_current_state(
     store: str,
     files_per_batch: int = 4,
 ) -> DataFrame:
-    """Merge every landed micro-batch into the current-state store keyed by record id."""
+    """Merge every landed micro-batch into the current-state store keyed by record id.
+
+    A batch is read from its files each time it is used: held in memory, its rows take
+    several times as many bytes.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         incremental.merge_batch(batch.sparkSession, store, batch, tag=str(batch_id))
-        batch.unpersist()
 
     run_available(
         landed_stream(spark, landing, files_per_batch)
@@ -339,7 +341,6 @@ def stream_port_month_counts(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark_ = batch.sparkSession
-        batch = batch.persist()
         done = last_batch(spark_, counts)
         if done is None or batch_id > done:
             changes = current_changes(spark_, store, batch)
@@ -349,7 +350,6 @@ def stream_port_month_counts(
             )
             commit_version(spark_, counts, batch_id, summed.where(F.col("records") != 0))
         incremental.merge_batch(spark_, store, batch, tag=str(batch_id))
-        batch.unpersist()
 
     run_available(
         landed_stream(spark, landing, files_per_batch)
